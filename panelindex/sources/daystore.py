@@ -1,0 +1,91 @@
+"""A table stored as day partitions, where each write adds a new version of only the days it holds.
+
+Layout: `<root>/<writer version>/<day column>=<yyyy-MM-dd>/part-*.parquet`. A write of some days goes
+to a fresh version folder; Spark's committer marks it with `_SUCCESS` when every task is done. The
+current content of a day is that day's folder in the highest committed version holding it, so
+restating one day rewrites one day, a failed write is invisible, and readers never see a partial
+day. Version folders are named `v<9-digit number>-<random suffix>`; a retried write of the same
+number produces the same rows, so either committed copy may be read.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelindex.sources.store import _fs
+
+_VERSION = re.compile(r"^v(\d{9})-[0-9a-f]+$")
+
+
+class DayStore:
+    """Day-partitioned versioned table under `root`, partitioned by `day_col`."""
+
+    def __init__(self, spark: SparkSession, root: str, day_col: str, schema):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.day_col = day_col
+        self.schema = schema
+
+    def _committed(self) -> list[tuple[int, str]]:
+        fs, p = _fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            m = _VERSION.match(name)
+            if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                out.append((int(m.group(1)), name))
+        return sorted(out)
+
+    def has_version(self, number: int) -> bool:
+        return any(n == number for n, _ in self._committed())
+
+    def current_days(self) -> dict[str, str]:
+        """Day text -> path of its current folder."""
+        days: dict[str, str] = {}
+        prefix = f"{self.day_col}="
+        for _, name in self._committed():
+            fs, p = _fs(self.spark, f"{self.root}/{name}")
+            for st in fs.listStatus(p):
+                part = st.getPath().getName()
+                if st.isDirectory() and part.startswith(prefix):
+                    days[part[len(prefix):]] = f"{self.root}/{name}/{part}"
+        return days
+
+    def next_version(self) -> int:
+        committed = self._committed()
+        return committed[-1][0] + 1 if committed else 1
+
+    def write_days(self, df: DataFrame, number: int | None = None) -> int:
+        """Write the days present in `df` as version `number` (default: the next one)."""
+        number = self.next_version() if number is None else number
+        path = f"{self.root}/v{number:09d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(self.day_col).parquet(path)
+        return number
+
+    def read(self, days=None) -> DataFrame:
+        """Current rows of all days, or of the given day texts; an empty DataFrame if none.
+
+        Each version folder is read once, pruned to the days it currently holds.
+        """
+        current = self.current_days()
+        if days is not None:
+            wanted = {str(d) for d in days}
+            current = {d: p for d, p in current.items() if d in wanted}
+        if not current:
+            return self.spark.createDataFrame([], self.schema)
+        by_version: dict[str, list[str]] = {}
+        for day, path in current.items():
+            by_version.setdefault(path.rsplit("/", 1)[0], []).append(day)
+        out = None
+        cols = [f.name for f in self.schema.fields]
+        for version_path, vdays in sorted(by_version.items()):
+            part = self.spark.read.schema(self.schema).parquet(version_path)
+            part = part.where(F.col(self.day_col).isin([F.to_date(F.lit(d)) for d in sorted(vdays)])).select(*cols)
+            out = part if out is None else out.unionByName(part)
+        return out
