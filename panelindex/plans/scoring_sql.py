@@ -180,3 +180,120 @@ SELECT r.place_id, p.name, r.obs_date,
 FROM rankings r LEFT JOIN places p USING (place_id)
 WHERE r.obs_date = (SELECT max(obs_date) FROM scores)
 """
+
+_FIXED = ", ".join(f"{_fixed(src, *_RANGES[c])} AS {c}_fixed" for c, src in _SRC.items())
+
+IMPUTE_BY_ENTITY_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, traffic_filled, air_quality_filled, weather_filled, cost_filled, safety_filled FROM filled
+"""
+
+MINMAX_BY_ENTITY_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, traffic_norm, air_quality_norm, weather_norm, cost_norm, safety_norm FROM normed
+"""
+
+SCALE_FIXED_RANGE_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, {_FIXED} FROM facts
+"""
+
+COMPONENT_SCORES_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, traffic_score, air_quality_score, weather_score, cost_score, safety_score FROM scores
+"""
+
+COMPOSITE_STRICT_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, composite_stress_score,
+       (traffic_norm IS NOT NULL AND air_quality_norm IS NOT NULL AND weather_norm IS NOT NULL
+        AND cost_norm IS NOT NULL AND safety_norm IS NOT NULL) AS all_present
+FROM features
+"""
+
+COMPOSITE_REWEIGHTED_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, total_stress_score,
+       CAST((traffic_score IS NOT NULL)::INT + (air_quality_score IS NOT NULL)::INT + (weather_score IS NOT NULL)::INT
+            + (cost_score IS NOT NULL)::INT + (safety_score IS NOT NULL)::INT AS INTEGER) AS n_components
+FROM scores
+"""
+
+BAND_LABEL_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, total_stress_score, {_label('total_stress_score', '<=')} AS label_closed,
+       {_label('total_stress_score', '<')} AS label_strict
+FROM scores
+"""
+
+CONTRIBUTIONS_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, {", ".join(f"{_r(f'{c}_score * {w}::DOUBLE')} AS {c}_contribution" for c, w in _HEAD)}
+FROM scores
+"""
+
+ROLLING_MEAN_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, traffic_7d_avg, traffic_30d_avg, air_quality_7d_avg, air_quality_30d_avg,
+       weather_7d_avg, weather_30d_avg
+FROM features
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, traffic_volatility, air_quality_volatility, weather_volatility FROM features
+"""
+
+TREND_FLAG_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, traffic_trend, air_quality_trend, weather_trend FROM features
+"""
+
+DAILY_RANK_SQL = f"""
+WITH {SCORES_CTES}, {_RANKS_CTES}
+SELECT place_id, obs_date, total_stress_score, rank FROM rankings
+"""
+
+RANK_CHANGE_SQL = f"""
+WITH {SCORES_CTES}, {_RANKS_CTES}
+SELECT place_id, obs_date, rank, rank_change FROM rankings
+"""
+
+_SCORE_COLS = (
+    "place_id, obs_date, traffic_score, air_quality_score, weather_score, cost_score, safety_score, "
+    "total_stress_score, stress_label"
+)
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH {SCORES_CTES}
+SELECT {_SCORE_COLS} FROM scores WHERE obs_date = (SELECT max(obs_date) FROM scores)
+"""
+
+TRAILING_DAYS_SQL = f"""
+WITH {SCORES_CTES}
+SELECT {_SCORE_COLS} FROM scores
+QUALIFY obs_date >= (max(obs_date) OVER (PARTITION BY place_id)) - INTERVAL 90 DAY
+"""
+
+UNPIVOT_COMPONENTS_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, c.component, c.component_score
+FROM scores, LATERAL (VALUES ('Traffic', traffic_score), ('Air Quality', air_quality_score),
+  ('Weather', weather_score), ('Safety', safety_score), ('Cost', cost_score)) AS c(component, component_score)
+"""
+
+COMPARE_ENTITIES_SQL = f"""
+WITH {SCORES_CTES},
+chosen AS (SELECT s.*, p.name, max(s.obs_date) OVER (PARTITION BY s.place_id) AS last_day
+           FROM scores s JOIN places p USING (place_id) WHERE p.country = 'Norvania')
+SELECT place_id, name, obs_date, obs_date = (SELECT max(obs_date) FROM scores) AS is_latest,
+       traffic_score, air_quality_score, weather_score, cost_score, safety_score, total_stress_score
+FROM chosen WHERE obs_date >= last_day - INTERVAL 30 DAY
+"""
+
+ASSEMBLE_PANEL_SQL = f"""
+WITH {SCORES_CTES}
+SELECT place_id, obs_date, congestion_index, aqi_estimate, weather_stress, cost_index, crime_score, avg_pm25,
+       temp_c, composite_stress_score, total_stress_score, stress_label
+FROM scores
+"""
