@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import math
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +63,10 @@ def zscore_anomalies(panel: DataFrame, threshold: float = 2.5, min_count: int =
     )
 
 
+# The grouped pandas functions below run in Python workers, which may not have this package on
+# their path; pickling this module's functions by value ships the kernels with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- isolation forest
 
 FOREST_FEATURES = ("congestion_index", "aqi_estimate", "weather_stress", "crime_score", "total_stress_score")
@@ -85,63 +92,73 @@ def _avg_path(n: float) -> float:
     return 2.0 * (math.log(n - 1.0) + 0.5772156649015329) - 2.0 * (n - 1.0) / n
 
 
-def _grow(x: np.ndarray, rng: np.random.Generator, limit: int):
-    """One isolation tree as flat arrays: feature, threshold, left, right, leaf size (-1 = inner)."""
-    feat, thr, left, right, size = [], [], [], [], []
-    stack = [(np.arange(len(x)), 0, None, None)]
-    while stack:
-        idx, depth, parent, side = stack.pop()
-        node = len(feat)
-        if parent is not None:
-            (left if side == 0 else right)[parent] = node
-        feat.append(-1)
-        thr.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        size.append(len(idx))
-        if depth >= limit or len(idx) <= 1:
-            continue
-        pts = x[idx]
-        lo, hi = pts.min(axis=0), pts.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if usable.size == 0:
-            continue
-        f = int(rng.choice(usable))
-        t = float(rng.uniform(lo[f], hi[f]))
-        feat[node] = f
-        thr[node] = t
-        size[node] = -1
-        go_left = pts[:, f] < t
-        stack.append((idx[~go_left], depth + 1, node, 1))
-        stack.append((idx[go_left], depth + 1, node, 0))
-    return np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(size)
-
-
-def _path_lengths(x: np.ndarray, tree) -> np.ndarray:
-    feat, thr, left, right, size = tree
-    node = np.zeros(len(x), dtype=np.int64)
-    depth = np.zeros(len(x))
-    active = feat[node] >= 0
-    while active.any():
-        rows = np.flatnonzero(active)
-        n = node[rows]
-        go_left = x[rows, feat[n]] < thr[n]
-        node[rows] = np.where(go_left, left[n], right[n])
-        depth[rows] += 1.0
-        active = feat[node] >= 0
-    leaf_c = np.array([_avg_path(s) if s >= 0 else 0.0 for s in size])
-    return depth + leaf_c[node]
+def _avg_path_vec(n: np.ndarray) -> np.ndarray:
+    n = np.asarray(n, dtype=float)
+    out = np.zeros_like(n)
+    two = n == 2
+    big = n > 2
+    out[two] = 1.0
+    nb = n[big]
+    out[big] = 2.0 * (np.log(nb - 1.0) + 0.5772156649015329) - 2.0 * (nb - 1.0) / nb
+    return out
 
 
 def isolation_scores(x: np.ndarray, n_trees: int = 100, sample_size: int = 256, seed: int = 42) -> np.ndarray:
-    """Anomaly scores 2^(-E[h(x)] / c(psi)) of the rows of `x` (Liu, Ting and Zhou, 2008)."""
+    """Anomaly scores 2^(-E[h(x)] / c(psi)) of the rows of `x` (Liu, Ting and Zhou, 2008).
+
+    All trees grow together, one depth level at a time: every node of every tree at that level is
+    split in one vectorised step, and the rows being scored descend alongside the sample points.
+    A row stops at a leaf (one point left, no spread left, or the depth limit) and adds the
+    expected remaining depth c(size) of that leaf.
+    """
     rng = np.random.default_rng(seed)
-    psi = min(sample_size, len(x))
+    n, d = x.shape
+    psi = min(sample_size, n)
     limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    total = np.zeros(len(x))
-    for _ in range(n_trees):
-        sample = x[rng.choice(len(x), size=psi, replace=False)]
-        total += _path_lengths(x, _grow(sample, rng, limit))
+    picks = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
+    pts = x[picks.reshape(-1)]
+    node_s = np.repeat(np.arange(n_trees), psi)
+    rows = np.tile(np.arange(n), n_trees)
+    node_r = np.repeat(np.arange(n_trees), n)
+    path = np.zeros(n_trees * n)
+    m = n_trees
+    for depth in range(limit + 1):
+        size = np.bincount(node_s, minlength=m)
+        order = np.argsort(node_s, kind="stable")
+        sorted_pts, sorted_nodes = pts[order], node_s[order]
+        lo = np.full((m, d), np.inf)
+        hi = np.full((m, d), -np.inf)
+        filled = np.flatnonzero(size > 0)
+        if filled.size:
+            starts = np.searchsorted(sorted_nodes, filled)
+            lo[filled] = np.minimum.reduceat(sorted_pts, starts, axis=0)
+            hi[filled] = np.maximum.reduceat(sorted_pts, starts, axis=0)
+        usable = hi > lo
+        split = (size > 1) & usable.any(axis=1) & (depth < limit)
+        live = np.flatnonzero(node_r >= 0)
+        at = node_r[live]
+        done = live[~split[at]]
+        path[done] = depth + _avg_path_vec(size[node_r[done]])
+        node_r[done] = -1
+        if not split.any():
+            break
+        pick = rng.random((m, d))
+        pick[~usable] = -1.0
+        feat = pick.argmax(axis=1)
+        lo_f = lo[np.arange(m), feat]
+        hi_f = hi[np.arange(m), feat]
+        thr = lo_f + rng.random(m) * np.where(split, hi_f - lo_f, 0.0)
+        child = np.cumsum(split) - 1
+        keep = split[node_s]
+        pts, kept_nodes = pts[keep], node_s[keep]
+        go_right = pts[np.arange(len(pts)), feat[kept_nodes]] >= thr[kept_nodes]
+        node_s = 2 * child[kept_nodes] + go_right
+        live = np.flatnonzero(node_r >= 0)
+        at = node_r[live]
+        right_r = x[rows[live], feat[at]] >= thr[at]
+        node_r[live] = 2 * child[at] + right_r
+        m = 2 * int(split.sum())
+    total = path.reshape(n_trees, n).sum(axis=0)
     return np.power(2.0, -(total / n_trees) / _avg_path(psi))
 
 

@@ -16,8 +16,11 @@ A model that fails for a place yields a status row instead of forecasts, and the
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +44,10 @@ ARIMA = "ARIMA"
 SEASONAL = "trend_seasonal"
 
 
+# The grouped pandas functions below run in Python workers, which may not have this package on
+# their path; pickling this module's functions by value ships the kernels with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- ARIMA(p, 1, q)
 
 
@@ -235,6 +242,8 @@ def _forecast_group(pdf: pd.DataFrame, models: tuple, steps: int) -> pd.DataFram
         try:
             if model == ARIMA:
                 pred, lo, hi = arima_forecast_values(x, steps)
+            elif model != SEASONAL:
+                raise ValueError(f"unknown model {model!r}")
             else:
                 day_no = ((dates - dates.iloc[0]).dt.days).to_numpy(dtype=float)
                 fut_no = day_no[-1] + np.arange(1, steps + 1, dtype=float)

@@ -18,9 +18,13 @@ def profiles_of(scores: DataFrame, names: DataFrame) -> DataFrame:
     return entity_profile(scores).join(names.select(ENTITY), ENTITY, "inner")
 
 
-def tiers_of(scores: DataFrame, names: DataFrame) -> DataFrame:
-    """The tier table: cluster label and name per place, with its profile means."""
-    prof = profiles_of(scores, names)
+def tiers_of(scores: DataFrame, names: DataFrame, store: TableStore) -> DataFrame:
+    """The tier table: cluster label and name per place, with its profile means.
+
+    The profile table (one row per place) is published to `store` first, so the k-means
+    iterations and the final join read it from a file instead of re-running the scoring.
+    """
+    prof = store.replace("profiles", profiles_of(scores, names))
     z = clustering.standardize_profiles(prof)
     tiers = clustering.kmeans_tiers(z, prof)
     return tiers.join(prof, ENTITY).select(
@@ -28,26 +32,32 @@ def tiers_of(scores: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def _scored_store(spark: SparkSession, base_dir: str, label: str):
+    store = TableStore(spark, new_run_dir(spark, label))
+    return store, store.replace("scores", scores_of(spark, base_dir))
+
+
 def standardize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     prof = profiles_of(scores_of(spark, base_dir), place_names(spark, base_dir))
     return clustering.standardize_profiles(prof)
 
 
 def kmeans_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
-    prof = profiles_of(scores_of(spark, base_dir), place_names(spark, base_dir))
+    store, scores = _scored_store(spark, base_dir, "tiers")
+    prof = store.replace("profiles", profiles_of(scores, place_names(spark, base_dir)))
     return clustering.kmeans_tiers(clustering.standardize_profiles(prof), prof)
 
 
 def build_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tier table, replaced as a whole (one row per place) and read back."""
-    store = TableStore(spark, new_run_dir(spark, "tiers"))
-    return store.replace("tiers", tiers_of(scores_of(spark, base_dir), place_names(spark, base_dir)))
+    store, scores = _scored_store(spark, base_dir, "tiers")
+    return store.replace("tiers", tiers_of(scores, place_names(spark, base_dir), store))
 
 
 def cluster_daily_mean(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
     """Mean total per day and tier over the last `days` days of the score table."""
-    scores = scores_of(spark, base_dir)
-    tiers = tiers_of(scores, place_names(spark, base_dir)).select(ENTITY, "cluster_name")
+    store, scores = _scored_store(spark, base_dir, "tiers")
+    tiers = store.replace("tiers", tiers_of(scores, place_names(spark, base_dir), store)).select(ENTITY, "cluster_name")
     latest = scores.select(F.max(DATE)).scalar()
     recent = scores.where(F.col(DATE) >= F.date_sub(latest, days))
     joined = recent.join(tiers, ENTITY, "left").where(F.col("cluster_name").isNotNull())
@@ -59,7 +69,8 @@ def cluster_daily_mean(spark: SparkSession, base_dir: str, days: int = 90) -> Da
 def cluster_members(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     """Size, mean score and the `top` highest-scoring member names of each tier."""
     names = place_names(spark, base_dir)
-    tiers = tiers_of(scores_of(spark, base_dir), names).join(names, ENTITY, "left")
+    store, scores = _scored_store(spark, base_dir, "tiers")
+    tiers = store.replace("tiers", tiers_of(scores, names, store)).join(names, ENTITY, "left")
     w = Window.partitionBy("cluster_label").orderBy(F.col("avg_stress_score").desc_nulls_last(), F.col("name"))
     ranked = tiers.withColumn("_i", F.row_number().over(w))
     sizes = tiers.groupBy("cluster_label", "cluster_name").agg(

@@ -113,7 +113,7 @@ def rebuild_analytics(wh: Warehouse, places: DataFrame, stored_forecasts: DataFr
         wh.tables.upsert("anomalies", rows.select(*anom.ANOMALY_COLUMNS), (ENTITY, DATE, "metric"))
 
     def tiers():
-        wh.tables.replace("tiers", tiers_of(scores, names))
+        wh.tables.replace("tiers", tiers_of(scores, names, wh.tables))
 
     def forecasts():
         runs = wh.tables.replace("forecast_runs", forecasting.forecast_runs(scores))
