@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelindex.functions import round_half_up
+from panelindex.operators.partitioning import spread_by
 from panelindex.spec import ANOMALY_METRICS, DATE, ENTITY
 
 ANOMALY_COLUMNS = (ENTITY, DATE, "metric", "value", "z_score", "is_anomaly", "anomaly_type")
@@ -194,7 +195,7 @@ def isolation_forest(
     complete = F.lit(True)
     for c in FOREST_FEATURES:
         complete = complete & F.col(c).isNotNull()
-    rows = panel.select(ENTITY, DATE, *FOREST_FEATURES).where(complete)
+    rows = spread_by(panel.select(ENTITY, DATE, *FOREST_FEATURES).where(complete), ENTITY)
     rows = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(ENTITY))).where(F.col("_n") >= min_rows)
     rows = rows.drop("_n")
     out = rows.groupBy(ENTITY).applyInPandas(

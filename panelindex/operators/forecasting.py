@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelindex.operators.partitioning import spread_by
 from panelindex.spec import DATE, ENTITY
 
 Z95 = 1.959963984540054
@@ -262,6 +263,7 @@ def forecast_runs(scores: DataFrame, models=(ARIMA, SEASONAL), steps: int = 30,
     The eligibility gate is a window count in the JVM; only eligible series reach Python.
     """
     series = scores.select(ENTITY, DATE, "total_stress_score").where(F.col("total_stress_score").isNotNull())
+    series = spread_by(series, ENTITY)
     series = series.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(ENTITY))).where(F.col("_n") >= min_rows)
     series = series.drop("_n")
     models = tuple(models)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelindex.operators import anomalies as anom
 from panelindex.operators import forecasting, merge, quality, ranking, scoring
 from panelindex.operators.features import build_features
+from panelindex.operators.partitioning import spread_by
 from panelindex.plans.models import tiers_of
 from panelindex.sources import landings as land
 from panelindex.sources.daystore import DayStore
@@ -48,7 +49,7 @@ class Warehouse:
 
 def merge_ready(facts: DataFrame) -> DataFrame:
     """Facts hash-partitioned by place, ready for the per-place windows."""
-    return facts.repartition(ENTITY)
+    return spread_by(facts, ENTITY)
 
 
 def _guard(status: list, name: str, fn) -> None:

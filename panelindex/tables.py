@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelindex.operators.partitioning import spread_by
 from panelindex.spec import ENTITY, FACT_MEASURES, KEY
 
 TABLES = ("places", "place_profiles", "place_metrics", "landings", "payloads", "forecasts")
@@ -28,11 +29,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def distinct_facts(facts: DataFrame, columns=None) -> DataFrame:
     """Collapse repeated fact rows: rows equal on (place_id, obs_date) are copies of one load.
 
-    The rows are hash-partitioned by place first, so the dedup and every later per-place window
-    share that single exchange. Only key and requested columns are kept, which prunes the scan.
+    The rows are hash-partitioned by place first, so the dedup, every later per-place window and
+    the per-place models share that single exchange; its partition count is fixed (see
+    `spread_by`) so small panels still spread the model work over all cores. Only key and
+    requested columns are kept, which prunes the scan.
     """
     cols = list(KEY) + [c for c in (columns if columns is not None else FACT_MEASURES) if c not in KEY]
-    return facts.select(*cols).repartition(ENTITY).dropDuplicates(list(KEY))
+    return spread_by(facts.select(*cols), ENTITY).dropDuplicates(list(KEY))
 
 
 def read_facts(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
