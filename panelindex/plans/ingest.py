@@ -9,7 +9,7 @@ from panelindex.functions import aqi_band
 from panelindex.operators import merge
 from panelindex.operators import payloads as pay
 from panelindex.sources import landings as land
-from panelindex.sources.dimensions import calendar_dimension, entity_dimension, resolve_entities
+from panelindex.sources.dimensions import calendar_dimension, calendar_of_span, entity_dimension, resolve_entities
 from panelindex.sources.store import TableStore, new_run_dir
 from panelindex.spec import DATE, ENTITY, FACT_MEASURES, KEY
 from panelindex.tables import read_facts, read_table
@@ -99,6 +99,11 @@ def latest_payload_rows(rows: DataFrame, payloads: DataFrame) -> DataFrame:
     return pay.latest_per(rows, ("city", DATE))
 
 
+def calendar_dimension_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The calendar dimension over every day from the first to the last fact date."""
+    return calendar_of_span(read_table(spark, base_dir, "place_metrics").select(DATE))
+
+
 def backfill_history(spark: SparkSession, base_dir: str, start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
     """Fact history from archive weather, hourly air, static profiles and the traffic profile.
 
