@@ -1,7 +1,7 @@
 """Stress tiers: standardised per-place profiles clustered with k-means.
 
 The profile table has one row per place. Standardising needs six means and deviations across
-places, computed in one aggregation and applied as scalar subqueries. K-means runs Lloyd's
+places, computed in one aggregation whose single row is applied as literals. K-means runs Lloyd's
 iteration for several seeded starts side by side as DataFrame aggregations; the start with the
 lowest within-cluster sum of squares is kept, and clusters are renumbered by their mean score so
 that labels read Low to High.
@@ -27,12 +27,16 @@ def standardize_profiles(profiles: DataFrame) -> DataFrame:
         *[F.stddev_pop(c).alias(f"s_{c}") for c in PROFILE_COLUMNS],
         *[(F.min(c) == F.max(c)).alias(f"k_{c}") for c in PROFILE_COLUMNS],
     )
+    row = stats.first()
     cols = [ENTITY]
     for c, z in zip(PROFILE_COLUMNS, Z_COLUMNS):
-        mean = stats.select(f"m_{c}").scalar()
-        sd = stats.select(f"s_{c}").scalar()
-        constant = stats.select(f"k_{c}").scalar()
-        cols.append(F.when(constant, F.lit(0.0)).otherwise((F.col(c) - mean) / sd).alias(z))
+        mean, sd, constant = row[f"m_{c}"], row[f"s_{c}"], row[f"k_{c}"]
+        if constant is None:
+            cols.append(F.lit(None).cast("double").alias(z))
+        elif constant:
+            cols.append(F.lit(0.0).alias(z))
+        else:
+            cols.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(z))
     return filled.select(*cols)
 
 
