@@ -62,10 +62,15 @@ class DayStore:
         return committed[-1][0] + 1 if committed else 1
 
     def write_days(self, df: DataFrame, number: int | None = None) -> int:
-        """Write the days present in `df` as version `number` (default: the next one)."""
+        """Write the days present in `df` as version `number` (default: the next one).
+
+        The rows are rebalanced by day first: a day's rows go to one task, so it gets one file,
+        unless the day is large, in which case adaptive execution splits it over several tasks.
+        Without this every input partition would write a small file into every day it touches.
+        """
         number = self.next_version() if number is None else number
         path = f"{self.root}/v{number:09d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").partitionBy(self.day_col).parquet(path)
+        df.hint("rebalance", self.day_col).write.mode("errorifexists").partitionBy(self.day_col).parquet(path)
         return number
 
     def read(self, days=None) -> DataFrame:
