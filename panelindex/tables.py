@@ -29,13 +29,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def distinct_facts(facts: DataFrame, columns=None) -> DataFrame:
     """Collapse repeated fact rows: rows equal on (place_id, obs_date) are copies of one load.
 
-    The rows are hash-partitioned by place first, so the dedup, every later per-place window and
-    the per-place models share that single exchange; its partition count is fixed (see
-    `spread_by`) so small panels still spread the model work over all cores. Only key and
-    requested columns are kept, which prunes the scan.
+    The dedup runs first, with a map-side partial aggregation, so repeated copies collapse before
+    any shuffle and a place with very many copies never lands whole in one task; its exchange is
+    on the full key. The distinct rows are then hash-partitioned by place once, with a fixed
+    partition count (see `spread_by`); every later per-place window and the per-place models reuse
+    that partitioning. Only key and requested columns are kept, which prunes the scan.
     """
     cols = list(KEY) + [c for c in (columns if columns is not None else FACT_MEASURES) if c not in KEY]
-    return spread_by(facts.select(*cols), ENTITY).dropDuplicates(list(KEY))
+    return spread_by(facts.select(*cols).dropDuplicates(list(KEY)), ENTITY)
 
 
 def read_facts(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:

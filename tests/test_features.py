@@ -103,6 +103,10 @@ def test_features_share_one_exchange(spark):
     rows = [(p, i, {"congestion_index": float(i + p)}) for p in range(3) for i in range(20)]
     from panelindex.tables import distinct_facts
 
-    plan = scoring.with_scores(distinct_facts(_panel(spark, rows)))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    panel = distinct_facts(_panel(spark, rows))
+    base = panel._jdf.queryExecution().executedPlan().toString()
+    plan = scoring.with_scores(panel)._jdf.queryExecution().executedPlan().toString()
+    # The panel itself has two: the dedup on the full key, then the partitioning by place.
+    assert base.count("Exchange") == 2
+    assert plan.count("Exchange") == 2
     assert "Python" not in plan
