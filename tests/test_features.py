@@ -110,3 +110,16 @@ def test_features_share_one_exchange(spark):
     assert base.count("Exchange") == 2
     assert plan.count("Exchange") == 2
     assert "Python" not in plan
+
+
+def test_hot_place_copies_collapse_to_one_row_per_day(spark):
+    # Place 7 holds most rows: every one of its days is loaded 40 times, some with NULL measures.
+    rows = [(7, d, {"congestion_index": float(d), "crime_score": None}) for d in range(30) for _ in range(40)]
+    rows += [(p, d, {"congestion_index": float(p * d)}) for p in (1, 2) for d in range(5)]
+    rows += [(3, 0, {})]
+    from panelindex.tables import distinct_facts
+
+    df = _panel(spark, rows).repartition(6)
+    got = sorted((r["place_id"], r["obs_date"], r["congestion_index"]) for r in distinct_facts(df).collect())
+    want = sorted({(p, dt.date(2024, 1, 1) + dt.timedelta(days=d), v.get("congestion_index")) for p, d, v in rows})
+    assert got == want
