@@ -137,9 +137,13 @@ def rank_change(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- views
 
 
-def _on_latest_day(df: DataFrame) -> DataFrame:
-    """Rows on the table-wide latest date; the one-row maximum joins by broadcast."""
-    latest = df.agg(F.max(DATE).alias(DATE))
+def _on_latest_day(df: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Rows of `df` on the table-wide latest date, taken from `dates` (default: `df` itself).
+
+    Pass a cheaper frame with the same dates, such as a stored table `df` derives from, to avoid
+    evaluating `df` twice. The one-row maximum joins by broadcast.
+    """
+    latest = (df if dates is None else dates).agg(F.max(DATE).alias(DATE))
     return df.join(F.broadcast(latest), DATE, "left_semi")
 
 
@@ -179,13 +183,21 @@ def explain_all(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest day: places by score with position, dense rank, rank move and biggest driver."""
-    scored = scored_panel(spark, base_dir)
-    explained = scoring.explain_scores(scored)
+    """Latest day: places by score with position, dense rank, rank move and biggest driver.
+
+    The explained score rows (five narrow columns) are written once to the run folder, so the
+    ranking, the latest-date lookup and the rows themselves read that file instead of each
+    re-deriving the scored panel. The latest day's rows (one per place) are written as well
+    before the two passes of the global position.
+    """
+    store = TableStore(spark, new_run_dir(spark, "drivers"))
+    explained = scoring.explain_scores(scored_panel(spark, base_dir))
+    explained = store.replace(
+        "explained", explained.select(ENTITY, DATE, "total_stress_score", "stress_label", "biggest_driver")
+    )
     ranked = ranking.rank_change(ranking.daily_rank(explained))
-    latest = _on_latest_day(ranked)
-    names = place_names(spark, base_dir)
-    out = latest.join(names, ENTITY, "left")
+    latest = _on_latest_day(ranked, explained)
+    out = store.replace("latest", latest.join(place_names(spark, base_dir), ENTITY, "left"))
     out = global_position(out, [F.col("total_stress_score").desc_nulls_last(), F.col(ENTITY).asc()])
     return out.select(
         ENTITY,
@@ -201,9 +213,15 @@ def latest_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest day's ranking rows by score, with a position that differs even on ties."""
-    ranked = _on_latest_day(rankings_of(scores_of(spark, base_dir)))
-    out = ranked.join(place_names(spark, base_dir), ENTITY, "left")
+    """Latest day's ranking rows by score, with a position that differs even on ties.
+
+    Score rows are written once to the run folder and the latest day's rows again before the
+    position, as in `latest_drivers`.
+    """
+    store = TableStore(spark, new_run_dir(spark, "leaderboard"))
+    scores = store.replace("scores", scores_of(spark, base_dir))
+    ranked = _on_latest_day(rankings_of(scores), scores)
+    out = store.replace("latest", ranked.join(place_names(spark, base_dir), ENTITY, "left"))
     out = global_position(out, [F.col("total_stress_score").desc_nulls_last(), F.col(ENTITY).asc()])
     return out.select(
         ENTITY, "name", DATE, "position", "rank", "rank_change", "total_stress_score", "stress_label"
