@@ -20,7 +20,7 @@ from panelindex.operators.partitioning import spread_by
 from panelindex.plans.models import tiers_of
 from panelindex.sources import landings as land
 from panelindex.sources.daystore import DayStore
-from panelindex.sources.dimensions import calendar_dimension
+from panelindex.sources.dimensions import calendar_of_span
 from panelindex.sources.store import TableStore, new_run_dir, upsert_rows
 from panelindex.spec import DATE, ENTITY, FACT_MEASURES, FEED_COLUMNS, KEY
 from panelindex.streaming.ingest import FACTS_SCHEMA
@@ -129,8 +129,7 @@ def rebuild_analytics(wh: Warehouse, places: DataFrame, stored_forecasts: DataFr
     def findings():
         named_facts = facts.select(ENTITY, DATE, *quality.MISSING_MEASURES).join(names, ENTITY, "left")
         named_scores = scores.join(names, ENTITY, "left")
-        span = facts.agg(F.min(DATE).alias("s"), F.max(DATE).alias("e")).first()
-        calendar = calendar_dimension(wh.spark, span["s"], span["e"])
+        calendar = calendar_of_span(facts.select(DATE))
         counts = quality.check_row_counts(places, calendar, facts, scores, wh.tables.read("features"))
         report = quality.quality_report(
             quality.check_missing(named_facts),

@@ -10,7 +10,7 @@ from panelindex.operators import anomalies as anom
 from panelindex.operators import quality, reports
 from panelindex.operators.ordering import global_position
 from panelindex.plans.scoring import features_of, rankings_of, scored_panel, scores_of
-from panelindex.sources.dimensions import calendar_dimension
+from panelindex.sources.dimensions import calendar_of_span
 from panelindex.sources.store import TableStore, new_run_dir
 from panelindex.spec import DATE, ENTITY
 from panelindex.tables import place_names, read_facts, read_table
@@ -220,8 +220,7 @@ def check_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     facts = read_table(spark, base_dir, "place_metrics")
-    span = read_facts(spark, base_dir, columns=()).agg(F.min(DATE).alias("s"), F.max(DATE).alias("e"))
-    calendar = calendar_dimension(spark, span.select("s").scalar(), span.select("e").scalar())
+    calendar = calendar_of_span(facts.select(DATE))
     scores = scores_of(spark, base_dir)
     return quality.check_row_counts(
         read_table(spark, base_dir, "places"), calendar, facts, scores, features_of(spark, base_dir)
