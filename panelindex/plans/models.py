@@ -43,15 +43,16 @@ def standardize_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kmeans_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
-    store, scores = _scored_store(spark, base_dir, "tiers")
-    prof = store.replace("profiles", profiles_of(scores, place_names(spark, base_dir)))
+    """Tiers from the profile table, which is the only input published for the iterations."""
+    store = TableStore(spark, new_run_dir(spark, "tiers"))
+    prof = store.replace("profiles", profiles_of(scores_of(spark, base_dir), place_names(spark, base_dir)))
     return clustering.kmeans_tiers(clustering.standardize_profiles(prof), prof)
 
 
 def build_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tier table, replaced as a whole (one row per place) and read back."""
-    store, scores = _scored_store(spark, base_dir, "tiers")
-    return store.replace("tiers", tiers_of(scores, place_names(spark, base_dir), store))
+    store = TableStore(spark, new_run_dir(spark, "tiers"))
+    return store.replace("tiers", tiers_of(scores_of(spark, base_dir), place_names(spark, base_dir), store))
 
 
 def cluster_daily_mean(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
@@ -69,8 +70,8 @@ def cluster_daily_mean(spark: SparkSession, base_dir: str, days: int = 90) -> Da
 def cluster_members(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     """Size, mean score and the `top` highest-scoring member names of each tier."""
     names = place_names(spark, base_dir)
-    store, scores = _scored_store(spark, base_dir, "tiers")
-    tiers = store.replace("tiers", tiers_of(scores, names, store)).join(names, ENTITY, "left")
+    store = TableStore(spark, new_run_dir(spark, "tiers"))
+    tiers = store.replace("tiers", tiers_of(scores_of(spark, base_dir), names, store)).join(names, ENTITY, "left")
     w = Window.partitionBy("cluster_label").orderBy(F.col("avg_stress_score").desc_nulls_last(), F.col("name"))
     ranked = tiers.withColumn("_i", F.row_number().over(w))
     sizes = tiers.groupBy("cluster_label", "cluster_name").agg(
