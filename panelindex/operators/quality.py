@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelindex.spec import DATE, ENTITY, KEY
@@ -10,14 +10,20 @@ from panelindex.spec import DATE, ENTITY, KEY
 MISSING_MEASURES = ("congestion_index", "avg_pm25", "temp_c", "cost_index", "crime_score")
 
 
-def on_latest_date(df: DataFrame, date_col: str = DATE) -> DataFrame:
-    """Rows on the table-wide greatest date (a scalar subquery, evaluated once)."""
-    return df.where(F.col(date_col) == df.select(F.max(date_col)).scalar())
+def on_latest_date(df: DataFrame, dates: DataFrame | None = None, date_col: str = DATE) -> DataFrame:
+    """Rows of `df` on the table-wide greatest date, taken from `dates` (default: `df` itself).
 
+    `dates` can be a cheap frame with the same dates, such as the stored table `df` derives
+    from, so `df` is evaluated once. The one-row maximum joins by broadcast.
+    """
+    source = df if dates is None else dates
+    latest = source.agg(F.max(date_col).alias(date_col))
+    return df.join(F.broadcast(latest), date_col, "left_semi")
 
-def check_missing(facts_named: DataFrame, measures=MISSING_MEASURES) -> DataFrame:
+
+def check_missing(facts_named: DataFrame, measures=MISSING_MEASURES, dates: DataFrame | None = None) -> DataFrame:
     """On the latest fact day: per measure, rows, missing count and the affected place names."""
-    day = on_latest_date(facts_named)
+    day = on_latest_date(facts_named, dates)
     stacked = F.explode(
         F.array(*[F.struct(F.lit(m).alias("column_name"), F.col(m).isNull().alias("_missing")) for m in measures])
     )
@@ -37,9 +43,9 @@ def check_duplicates(stored_facts: DataFrame) -> DataFrame:
     return counts.where(F.col("n") > 1)
 
 
-def check_ranges(scores_named: DataFrame) -> DataFrame:
+def check_ranges(scores_named: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """On the latest score day: totals outside 0-100 and missing totals."""
-    day = on_latest_date(scores_named)
+    day = on_latest_date(scores_named, dates)
     x = F.col("total_stress_score")
     finding = F.when(x.isNull(), F.lit("null_score")).when((x < 0) | (x > 100), F.lit("out_of_range"))
     out = day.select(finding.alias("finding"), ENTITY, F.col("name").alias("city"), DATE, "total_stress_score")
@@ -115,7 +121,8 @@ def quality_report(missing: DataFrame, duplicates: DataFrame, ranges: DataFrame,
         F.lit("row_counts").alias("check"), F.col("table_name").alias("subject"), F.col("n_rows").alias("count"), "passed"
     )
     rows = m.unionByName(d).unionByName(r).unionByName(c)
-    issues = rows.select(
-        F.sum(F.when((F.col("check") != "row_counts") & ~F.col("passed"), F.lit(1)).otherwise(F.lit(0)))
-    ).scalar()
+    # The summary has one row per measure, check kind and counted table (a fixed handful), so a
+    # window over all of it is cheap and keeps the checks from being evaluated twice.
+    failed = F.when((F.col("check") != "row_counts") & ~F.col("passed"), F.lit(1)).otherwise(F.lit(0))
+    issues = F.sum(failed).over(Window.partitionBy())
     return rows.withColumn("issue_total", F.coalesce(issues, F.lit(0)).cast("int"))

@@ -132,7 +132,7 @@ def rebuild_analytics(wh: Warehouse, places: DataFrame, stored_forecasts: DataFr
         calendar = calendar_of_span(facts.select(DATE))
         counts = quality.check_row_counts(places, calendar, facts, scores, wh.tables.read("features"))
         report = quality.quality_report(
-            quality.check_missing(named_facts),
+            quality.check_missing(named_facts, dates=facts.select(DATE)),
             quality.check_duplicates(facts),
             quality.check_ranges(named_scores),
             counts,

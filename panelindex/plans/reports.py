@@ -204,8 +204,13 @@ def _scores_named(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores_of(spark, base_dir).join(place_names(spark, base_dir), ENTITY, "left")
 
 
+def _fact_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored fact dates, repeats included: the cheapest source of the latest date."""
+    return read_table(spark, base_dir, "place_metrics").select(DATE)
+
+
 def check_missing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.check_missing(_facts_named(spark, base_dir)).select(
+    return quality.check_missing(_facts_named(spark, base_dir), dates=_fact_dates(spark, base_dir)).select(
         "column_name", "check_date", "n_rows", "n_missing", "cities", "passed"
     )
 
@@ -215,7 +220,7 @@ def check_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.check_ranges(_scores_named(spark, base_dir))
+    return quality.check_ranges(_scores_named(spark, base_dir), _fact_dates(spark, base_dir))
 
 
 def check_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
