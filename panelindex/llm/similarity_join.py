@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from panelindex.llm.components import components
 from panelindex.llm.stored import read_table, stored
 from panelindex.llm.words import UNSPACED, map_texts, mixed, runs, slices, strings, words
+from panelindex.operators.partitioning import spread_by
 
 SHINGLE = 5
 #: A shingle in more than this share of the texts is common. At most (mean set size / share) are.
@@ -136,10 +137,12 @@ def filed(docs: DataFrame, key: str, text: str, common: np.ndarray, small: int)
         kind = mixed(total[begin + size] - total[begin] + size.astype(np.uint64)).view(np.int64)
         place = np.arange(len(value)) - begin[owner]
         part = first_part(size)
-        single = (place < part[owner]) & (size[owner] > 1) & (5 * size[owner] > 4 * small)
+        named = np.zeros(len(texts), bool)  # copies in a slice are filed once
+        named[np.unique(kind, return_index=True)[1]] = True
+        single = (place < part[owner]) & named[owner] & (size[owner] > 1) & (5 * size[owner] > 4 * small)
         keys, places, owners = [value[single]], [place[single]], [owner[single]]
         for n in range(2, small + 1):
-            which = np.flatnonzero(size == n)
+            which = np.flatnonzero((size == n) & named)
             if len(which):
                 i, j = np.triu_indices(min(n, int(first_part(np.array(n))) + 1), 1)
                 a, b = value[begin[which][:, None] + i], value[begin[which][:, None] + j]
@@ -183,8 +186,25 @@ def _bits(ids: DataFrame) -> np.ndarray:
     return out
 
 
-def _sets_of(docs: DataFrame, key: str, text: str, classes: DataFrame) -> DataFrame:
-    """(class, shingles) of the given classes (class, doc_id), from the texts that have these ids."""
+def _parity(value: np.ndarray) -> np.ndarray:
+    """A bit for each of about four to eight times as many cells as values: whether it holds an odd number of them."""
+    cells = max(64, 4 << int(len(value)).bit_length() - 1)
+    odd = np.bincount((value & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _least_difference(x: str, y: str):
+    """A lower bound of the number of shingles that only one of two sets has, from their parities."""
+    half = lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) / 2), F.slice(c, F.size(c) / 2 + 1, F.size(c) / 2), lambda a, b: a.bitwiseXOR(b))
+    a, b = F.when(F.size(x) > F.size(y), half(x)).otherwise(F.col(x)), F.when(F.size(y) > F.size(x), half(y)).otherwise(F.col(y))
+    return F.aggregate(F.zip_with(a, b, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, k: n + k)
+
+
+def _sets_of(docs: DataFrame, key: str, text: str, classes: DataFrame, whole: bool) -> DataFrame:
+    """(class, size, values) of the given classes (class, doc_id), from the texts that have these ids.
+
+    The values are the shingles if `whole`, else their parities. There may be rows of other classes.
+    """
     bits = docs.sparkSession.sparkContext.broadcast(_bits(classes))
 
     def pick(rows: pa.RecordBatch, texts: pa.Array) -> dict | None:
@@ -200,21 +220,31 @@ def _sets_of(docs: DataFrame, key: str, text: str, classes: DataFrame) -> DataFr
         at = np.append(0, np.cumsum(np.bincount(owner[new], minlength=len(wanted))))
         total = np.append(np.uint64(0), np.cumsum(mixed(value[new] ^ np.uint64(0x5851F42D4C957F2D))))
         kind = mixed(total[at[1:]] - total[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
-        return {"class": pa.array(kind), "shingles": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(value[new].view(np.int64)))}
+        value = value[new]
+        parts = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(value.view(np.int64)))
+        if not whole:
+            parts = pa.array([_parity(value[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.list_(pa.int64()))
+        return {"class": pa.array(kind), "size": pa.array(np.diff(at), pa.int32()), "values": parts}
 
     ids = F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("doc_id")
-    sets = map_texts(docs.select(ids, F.col(text).alias("text")), "text", pick, "class long, shingles array<long>")
-    return sets.join(classes.select("class"), "class", "left_semi").dropDuplicates(["class"])
+    return map_texts(docs.select(ids, F.col(text).alias("text")), "text", pick, "class long, size int, values array<long>")
 
 
 def _links(docs: DataFrame, key: str, text: str, pairs: DataFrame, least: DataFrame) -> DataFrame:
     """Those of the pairs of classes (a, b) whose sets are similar."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(least, "class")
-    sets = stored(_sets_of(docs, key, text, stored(ends, "compared")), "sets")
-    both = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("x")), "a")
-    both = both.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("y")), "b")
-    shared = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("n"), (F.size("x") + F.size("y")).alias("size"))
-    return shared.where("9 * n >= 4 * size").select("a", "b")
+
+    def joined(rows: DataFrame, whole: bool) -> DataFrame:
+        ends = rows.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(least, "class")
+        sets = _sets_of(docs, key, text, stored(ends, "compared"), whole)
+        for end, mark in (("a", "x"), ("b", "y")):
+            own = F.col("class").alias(end), F.col("size").alias(f"{mark}_size"), F.col("values").alias(mark)
+            rows = rows.join(sets.select(*own), end)
+        return rows
+
+    # most pairs that aren't similar show it in a few bits for each shingle; only the rest need the sets
+    maybe = joined(pairs, False).where(9 * _least_difference("x", "y") <= F.col("x_size") + F.col("y_size"))
+    both = joined(stored(maybe.select("a", "b").distinct(), "pairs"), True)
+    return both.where(9 * F.size(F.array_intersect("x", "y")) >= 4 * (F.col("x_size") + F.col("y_size"))).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,8 +262,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     full = sets.where("n_shingles > 0")
     least = stored(full.groupBy("class").agg(F.coalesce(F.min("doc_id"), F.lit(0)).alias("doc_id")), "classes")
 
-    keys = full.select(F.col("n_shingles").cast("int").alias("n"), "class", F.explode(F.arrays_zip("keys", "places")).alias("k"))
-    keys = keys.select(F.col("k.keys").alias("key"), F.col("k.places").alias("place"), "n", "class").distinct()
+    # size and place share a column, as most rows of all are shuffled here, once
+    keys = full.select("n_shingles", "class", F.explode(F.arrays_zip("keys", "places")).alias("k"))
+    keys = keys.select(F.col("k.keys").alias("key"), (F.shiftleft("n_shingles", 31) + F.col("k.places")).alias("at"), "class")
+    keys = spread_by(keys, "key").distinct()
+    size_and_place = F.shiftright("at", 31).cast("int").alias("n"), F.col("at").bitwiseAND((1 << 31) - 1).cast("int").alias("place")
+    keys = keys.select("key", "class", *size_and_place)
     list_of = Window.partitionBy("key")
     row = F.struct("class", "n", "place")
     by_size = list_of.orderBy("n", "class")
