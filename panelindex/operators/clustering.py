@@ -1,14 +1,17 @@
 """Stress tiers: standardised per-place profiles clustered with k-means.
 
 The profile table has one row per place. Standardising needs six means and deviations across
-places, computed in one aggregation whose single row is applied as literals. K-means runs Lloyd's
-iteration for several seeded starts side by side as DataFrame aggregations; the start with the
-lowest within-cluster sum of squares is kept, and clusters are renumbered by their mean score so
+places, computed in one aggregation whose single row is applied as literals. Of several seeded runs
+of k-means, that with the lowest within-cluster sum of squares is kept, and clusters are renumbered by their mean score so
 that labels read Low to High.
 """
 
 from __future__ import annotations
 
+import warnings
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,80 +43,35 @@ def standardize_profiles(profiles: DataFrame) -> DataFrame:
     return filled.select(*cols)
 
 
-def _assign(points: DataFrame, centers: DataFrame, k: int) -> DataFrame:
-    """Nearest centre per (start, point); ties go to the lower cluster number."""
-    joined = points.join(F.broadcast(centers), "start")
-    dists = []
-    for i in range(k):
-        d = F.lit(0.0)
-        for j, zc in enumerate(Z_COLUMNS):
-            d = d + F.pow(F.col(zc) - F.col(f"c{i}_{j}"), 2)
-        dists.append(F.struct(F.coalesce(d, F.lit(float("inf"))).alias("d"), F.lit(i).alias("c")))
-    best = F.array_min(F.array(*dists))
-    return joined.withColumn("_best", best).select(
-        "start", ENTITY, *Z_COLUMNS, F.col("_best.c").alias("cluster"), F.col("_best.d").alias("dist")
-    )
-
-
-def _centers_frame(spark, centers: dict, k: int, starts: int) -> DataFrame:
-    rows = []
-    for s in range(starts):
-        row = [s]
-        for i in range(k):
-            row.extend(centers[(s, i)])
-        rows.append(tuple(float(x) if idx else int(x) for idx, x in enumerate(row)))
-    fields = ["start int"] + [f"c{i}_{j} double" for i in range(k) for j in range(len(Z_COLUMNS))]
-    return spark.createDataFrame(rows, ", ".join(fields))
+def best_clusters(z: DataFrame, k: int, starts: int, seed: int, max_iter: int) -> tuple[DataFrame, float]:
+    """(place_id, cluster) from the best of `starts` seeded runs of k-means, and its within-cluster sum of squares.
 
-
-def lloyd_multistart(z: DataFrame, k: int = 3, starts: int = 10, seed: int = 42, max_iter: int = 300):
-    """Lloyd's k-means from `starts` seeded random starts at once; returns (assignments, wcss).
-
-    Every start runs on the same cached copy of the points, so one Spark job per iteration updates
-    all starts. Only the centres (k x starts vectors) travel to the driver between iterations. A
-    start stops when no centre moves, which makes its partition a fixpoint; an empty cluster keeps
-    its centre. The start with the lowest within-cluster sum of squares wins.
+    A run that hasn't converged after `max_iter` iterations gives a warning.
     """
-    spark = z.sparkSession
-    points = z.select(ENTITY, *Z_COLUMNS).withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-    points = points.persist()
-    pick = Window.partitionBy("start").orderBy(F.xxhash64(F.lit(seed), "start", ENTITY), ENTITY)
-    firsts = points.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") <= k).collect()
-    centers = {}
-    for s in range(starts):
-        own = sorted((r for r in firsts if r["start"] == s), key=lambda r: r["_r"])
-        for i in range(k):
-            r = own[min(i, len(own) - 1)]
-            centers[(s, i)] = [r[c] for c in Z_COLUMNS]
-    wcss = {s: None for s in range(starts)}
-    for _ in range(max_iter):
-        assigned = _assign(points, _centers_frame(spark, centers, k, starts), k)
-        stats = assigned.groupBy("start", "cluster").agg(
-            *[F.avg(c).alias(c) for c in Z_COLUMNS], F.sum("dist").alias("sse")
-        ).collect()
-        moved = False
-        sse = {s: 0.0 for s in range(starts)}
-        for r in stats:
-            key = (r["start"], r["cluster"])
-            new = [r[c] for c in Z_COLUMNS]
-            if new != centers[key]:
-                moved = True
-            centers[key] = new
-            sse[r["start"]] += r["sse"]
-        wcss = sse
-        if not moved:
-            break
-    best = min(range(starts), key=lambda s: (wcss[s], s))
-    final = _assign(points.where(F.col("start") == best), _centers_frame(spark, centers, k, starts), k)
-    return final.select(ENTITY, "cluster"), wcss[best], points
+    points = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="_point").transform(z.select(ENTITY, *Z_COLUMNS))
+    points = points.select(ENTITY, "_point").persist()
+    try:
+        runs = [KMeans(k=k, seed=seed + n, maxIter=max_iter, tol=0.0, featuresCol="_point", predictionCol="cluster").fit(points) for n in range(starts)]
+        best = min(runs, key=lambda run: run.summary.trainingCost)
+        cost = best.summary.trainingCost
+        if best.summary.numIter >= max_iter:
+            warnings.warn(f"k-means has not converged after {max_iter} iterations", stacklevel=2)
+    finally:
+        points.unpersist()
+    return best.transform(points).select(ENTITY, "cluster"), float(cost)
 
 
 def kmeans_tiers(z: DataFrame, profiles: DataFrame, k: int = 3, starts: int = 10, seed: int = 42, max_iter: int = 300) -> DataFrame:
     """Cluster standardised profiles (best of `starts` runs) and renumber tiers by mean score.
 
+    An empty table gives an empty result.
+
     Returns place_id, cluster_label, cluster_name and the partition's wcss.
     """
-    assigned, wcss, cached = lloyd_multistart(z, k, starts, seed, max_iter)
+    z = z.where(F.col(Z_COLUMNS[0]).isNotNull())
+    if z.isEmpty():
+        return z.select(ENTITY, F.lit(0).alias("cluster_label"), F.lit("").alias("cluster_name"), F.lit(0.0).alias("wcss"))
+    assigned, wcss = best_clusters(z, k, starts, seed, max_iter)
     scored = assigned.join(profiles.select(ENTITY, "avg_stress_score"), ENTITY, "left")
     order = scored.groupBy("cluster").agg(F.avg("avg_stress_score").alias("_mean"))
     names = F.array(*[F.lit(n) for n in TIER_NAMES])

@@ -157,8 +157,12 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
 
 def seasonal_forecast_values(days: np.ndarray, y: np.ndarray, future_days: np.ndarray,
                              n_changepoints: int = 25, prior_scale: float = 0.05,
-                             weekly: int = 3, yearly: int = 10, seasonality_scale: float = 10.0):
-    """Piecewise-linear trend + weekly and yearly Fourier seasonality, fit as a MAP estimate."""
+                             weekly: int = 3, yearly: int = 10, weekly_scale: float = 10.0, yearly_scale: float = 0.01):
+    """Piecewise-linear trend + weekly and yearly Fourier seasonality, fit as a MAP estimate.
+
+    The yearly terms have a tight prior: a year of data outweighs it, while in a shorter series they
+    would otherwise take over the trend and run away beyond its end.
+    """
     t0, span = days[0], max(days[-1] - days[0], 1.0)
     scale_y = max(np.max(np.abs(y)), 1e-9)
     ys = y / scale_y
@@ -181,7 +185,8 @@ def seasonal_forecast_values(days: np.ndarray, y: np.ndarray, future_days: np.nd
         sigma2 = max(float(np.mean(resid**2)), 1e-8)
         pen = np.zeros(x.shape[1])
         pen[2 : 2 + n_cp] = sigma2 / (prior_scale * (np.abs(beta[2 : 2 + n_cp]) + 1e-6))
-        pen[2 + n_cp :] = sigma2 / seasonality_scale**2
+        pen[2 + n_cp : 2 + n_cp + 2 * weekly] = sigma2 / weekly_scale**2
+        pen[2 + n_cp + 2 * weekly :] = sigma2 / yearly_scale**2
         new = np.linalg.solve(x.T @ x + np.diag(pen), x.T @ ys)
         if np.max(np.abs(new - beta)) < 1e-9:
             beta = new
@@ -226,7 +231,7 @@ def _failed(pid: int, model: str, err: Exception) -> pd.DataFrame:
             "predicted_score": [np.nan],
             "lower_bound": [np.nan],
             "upper_bound": [np.nan],
-            "status": [f"failed: {type(err).__name__}: {err}"[:500]],
+            "status": [f"failed: {type(err).__name__}: {err}"],
         }
     )
 

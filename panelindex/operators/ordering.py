@@ -5,6 +5,9 @@ are range-partitioned by a distributed sort; each row's index inside its sorted
 from `monotonically_increasing_id` (the partition number sits in the high bits), and each
 partition's offset is the row count of the partitions before it. That count table has one row
 per partition, so joining it back is a bounded broadcast.
+
+The sorted rows are written once and both the rows and the counts are read from that table. A
+second run of the sort could cut the partitions elsewhere, and rows would be lost in the join.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelindex.sources.store import new_run_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -22,6 +27,9 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         .withColumn("_pos_part", F.spark_partition_id())
         .withColumn("_pos_in_part", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
     )
+    path = new_run_dir(df.sparkSession, "sorted")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     sizes = ranged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     offsets = sizes.select(
         "_pos_part",

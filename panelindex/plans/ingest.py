@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,18 +193,24 @@ def collect_live_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shape each day's live payloads into feed records and land them as one JSON file per feed and day.
 
     Each feed is written on its own, so a failing feed leaves the others landed; a rerun replaces
-    only the (feed, day) folders it writes.
+    only the (feed, day) folders it writes. A status row per feed is written beside the records, and a
+    warning names the feeds that the result lacks.
     """
     payloads, profiles = _tables(spark, base_dir, "payloads", "place_profiles")
-    path = f"{new_run_dir(spark, 'live')}/records"
-    failures = []
+    run = new_run_dir(spark, "live")
+    path, status = f"{run}/records", []
     for feed, records in pay.live_records_by_feed(payloads, profiles).items():
         try:
             writer = records.repartition("feed", DATE).write.mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").partitionBy("feed", DATE).json(path)
+            status.append((feed, "ok", None))
         except Exception as err:  # a failed feed must not stop the other feeds
-            failures.append((feed, str(err)[:300]))
-    if failures and len(failures) == len(pay.LIVE_FEEDS):
+            status.append((feed, "failed", str(err)))
+    spark.createDataFrame(status, "feed string, state string, message string").write.parquet(f"{run}/status")
+    failures = [(feed, message) for feed, state, message in status if state == "failed"]
+    if len(failures) == len(pay.LIVE_FEEDS):
         raise RuntimeError(f"every feed failed: {failures}")
+    if failures:
+        warnings.warn(f"the result lacks feeds that failed: {failures}", stacklevel=2)
     back = spark.read.schema(pay.LIVE_RECORD_SCHEMA).json(path)
     return back.select(*pay.LIVE_RECORD_COLUMNS)

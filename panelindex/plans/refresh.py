@@ -57,7 +57,7 @@ def _guard(status: list, name: str, fn) -> None:
         fn()
         status.append((name, "ok", None))
     except Exception as err:  # a failed step is reported and must not stop the run
-        status.append((name, "failed", f"{type(err).__name__}: {err}"[:500]))
+        status.append((name, "failed", f"{type(err).__name__}: {err}"))
 
 
 def merge_day(wh: Warehouse, landings: DataFrame, places: DataFrame, day: dt.date, status: list) -> None:
@@ -76,7 +76,7 @@ def merge_day(wh: Warehouse, landings: DataFrame, places: DataFrame, day: dt.dat
             good.append(winners)
             status.append((f"merge:{feed}", "ok", None))
         except Exception as err:  # one failed feed must not stop the others
-            status.append((f"merge:{feed}", "failed", f"{type(err).__name__}: {err}"[:500]))
+            status.append((f"merge:{feed}", "failed", f"{type(err).__name__}: {err}"))
     base = wh.facts.read([day.isoformat()])
     if good:
         winners = good[0]
@@ -90,13 +90,16 @@ def merge_day(wh: Warehouse, landings: DataFrame, places: DataFrame, day: dt.dat
         w.unpersist()
 
 
-def rebuild_scores(wh: Warehouse) -> DataFrame:
-    """Features, scores and rankings from the current facts; returns the published score table."""
+def rebuild_scores(wh: Warehouse, status: list) -> DataFrame:
+    """Features, scores and rankings from the current facts; returns the published score table.
+
+    Later steps need the scores; a failure in the rankings is reported and doesn't stop them.
+    """
     facts = wh.current_facts()
     scored = scoring.with_scores(facts)
     wh.tables.upsert("features", build_features(facts), KEY)
     scores = wh.tables.upsert("scores", scored.select(*SCORE_COLUMNS), KEY)
-    wh.tables.upsert("rankings", ranking.build_rankings(scores), (DATE, ENTITY))
+    _guard(status, "rankings", lambda: wh.tables.upsert("rankings", ranking.build_rankings(scores), (DATE, ENTITY)))
     return scores
 
 
@@ -158,7 +161,7 @@ def run_daily_refresh(spark: SparkSession, warehouse: str, landings: DataFrame,
     day = latest_file_date(landings) if day is None else day
     status: list = []
     merge_day(wh, landings, places, day, status)
-    scores = rebuild_scores(wh)
+    scores = rebuild_scores(wh, status)
     rebuild_analytics(wh, places, stored_forecasts, status, run_at)
     wh.tables.replace(
         "run_status",

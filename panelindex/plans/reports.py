@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from panelindex.functions import round_half_up
 from panelindex.operators import anomalies as anom
-from panelindex.operators import quality, reports
+from panelindex.operators import quality, reports, scoring
 from panelindex.operators.ordering import global_position
 from panelindex.plans.scoring import features_of, rankings_of, scored_panel, scores_of
 from panelindex.sources.dimensions import calendar_of_span
 from panelindex.sources.store import TableStore, new_run_dir
-from panelindex.spec import DATE, ENTITY
+from panelindex.spec import DATE, DEFAULT_SPEC, ENTITY
 from panelindex.tables import place_names, read_facts, read_table
 
 # ---------------------------------------------------------------- aggregations
@@ -74,9 +74,16 @@ def forest_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return anom.isolation_forest(scored_panel(spark, base_dir))
 
 
-def anomalies_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both detectors over one scored panel; the panel is computed once for both branches."""
-    panel = scored_panel(spark, base_dir)
+def anomalies_of(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
+    """Findings of both detectors, for all places or one of them.
+
+    Scores and detectors look at one place at a time, so its facts are picked before both. The scored
+    panel is written once and read by each detector.
+    """
+    facts = read_facts(spark, base_dir)
+    if place is not None:
+        facts = facts.join(place_names(spark, base_dir).where(F.col("name") == F.lit(place)), ENTITY, "left_semi")
+    panel = TableStore(spark, new_run_dir(spark, "panel")).replace("panel", scoring.with_scores(facts, DEFAULT_SPEC))
     return anom.union_results(anom.zscore_anomalies(panel), anom.isolation_forest(panel))
 
 
@@ -114,7 +121,7 @@ def top_anomalies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 def anomaly_log(spark: SparkSession, base_dir: str, place: str = "Oravik", k: int = 100) -> DataFrame:
     """One place's flagged findings of both detectors, newest first, the first k."""
     names = place_names(spark, base_dir).where(F.col("name") == F.lit(place))
-    found = anomalies_of(spark, base_dir).where(F.col("is_anomaly") == 1).join(names, ENTITY, "inner")
+    found = anomalies_of(spark, base_dir, place).where(F.col("is_anomaly") == 1).join(names, ENTITY, "inner")
     order = [F.col(DATE).desc(), F.col("metric").asc()]
     top = found.orderBy(*order).limit(k)
     top = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))

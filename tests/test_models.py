@@ -107,3 +107,15 @@ def test_forecast_runs_grid_gate_and_failure_isolation(spark):
     failed = forecasting.failures_only(runs).collect()
     assert {(r["place_id"], r["model"]) for r in failed} == {(1, "no_such_model"), (3, "no_such_model")}
     assert runs.where(F.col("place_id") == 2).count() == 0
+
+
+def test_seasonal_forecast_follows_trend_and_cycles_at_every_length():
+    random = np.random.default_rng(3)
+    for days, year in ((60, 0), (120, 0), (200, 0), (400, 0), (730, 8)):
+        errors = []
+        for _ in range(7):
+            d = np.arange(days + 30.0)
+            y = 50 + 0.01 * d + 5 * np.sin(2 * np.pi * d / 7) + year * np.sin(2 * np.pi * d / 365.25)
+            seen = y[:days] + random.normal(0, 1, days)
+            errors.append(np.abs(forecasting.seasonal_forecast_values(d[:days], seen, d[days:])[0] - y[days:]).max())
+        assert np.median(errors) < 5, days

@@ -22,6 +22,14 @@ def test_global_position_matches_row_number(spark):
     assert got == want
 
 
+def test_global_position_keeps_every_row_of_a_large_wide_table(spark):
+    n = 200_000
+    df = spark.range(n).select("id", F.concat(F.lit("place "), F.xxhash64("id")).alias("name"), F.repeat(F.lit("x"), 200).alias("wide"))
+    got = global_position(df, [F.col("name"), F.col("id")])
+    row = got.agg(F.count("*"), F.countDistinct("id"), F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(row) == (n, n, n, 1, n)
+
+
 def test_upsert_keeps_other_rows_and_first_creation(spark):
     store = TableStore(spark, new_run_dir(spark, "test-upsert"))
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
