@@ -12,7 +12,7 @@ treats small and large sets differently:
 
 Equal sets are one class from the start, so copies cost nothing. A list of many similar sets would
 give a number of pairs that grows with its square. Therefore two rounds: first each set is compared
-only with its neighbour and the first set of its list; then only pairs whose sets are still in
+only with a few others that it meets most often next to it or at the head of a list; then only pairs whose sets are still in
 different components are compared. Every pair that isn't compared is either below the threshold or
 connected already, so the components are exact.
 """
@@ -33,7 +33,9 @@ from panelindex.operators.partitioning import spread_by
 
 SHINGLE = 5
 #: A shingle in more than this share of the texts is common. At most (mean set size / share) are.
-COMMON_SHARE = 0.001
+COMMON_SHARE = 0.0002
+#: In the first round a set is compared with at most so many others; the second round has no limit.
+FIRST_PARTNERS = 4
 #: What comparing two sets costs, in filed keys.
 COMPARE_COST = 40.0
 #: Bits of the filter that picks the texts to compare; its size doesn't depend on the input.
@@ -278,7 +280,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         ends = F.col(f"{a}.class"), F.col(f"{b}.class")
         return rows.where(_may_link(a, b)).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
 
-    near = stored(pairs(lists, "own", "before").unionByName(pairs(lists, "own", "head")).distinct(), "pairs")
+    near = pairs(lists, "own", "before").unionByName(pairs(lists, "own", "head")).groupBy("a", "b").agg(F.count("*").alias("lists"))
+    closest = Window.partitionBy("b").orderBy(F.desc("lists"), "a")
+    near = near.withColumn("nth", F.row_number().over(closest)).where(F.col("nth") <= FIRST_PARTNERS)
+    near = stored(near.select("a", "b"), "pairs")
     links = stored(_links(docs, key, text, near, least), "links")
     roots = components(links).select(F.col("node").alias("class"), "root")
 
