@@ -12,7 +12,7 @@ treats small and large sets differently:
 
 Equal sets are one class from the start, so copies cost nothing. A list of many similar sets would
 give a number of pairs that grows with its square. Therefore two rounds: first each set is compared
-only with a few others that it meets most often next to it or at the head of a list; then only pairs whose sets are still in
+only with a few others of about its size that it meets most often; then only pairs whose sets are still in
 different components are compared. Every pair that isn't compared is either below the threshold or
 connected already, so the components are exact.
 """
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelindex.llm.components import components
@@ -35,7 +35,9 @@ SHINGLE = 5
 #: A shingle in more than this share of the texts is common. At most (mean set size / share) are.
 COMMON_SHARE = 0.0002
 #: In the first round a set is compared with at most so many others; the second round has no limit.
-FIRST_PARTNERS = 4
+FIRST_PARTNERS = 8
+#: The others are taken from so many that stand before it in a list, by size.
+NEIGHBOURS = 8
 #: What comparing two sets costs, in filed keys.
 COMPARE_COST = 40.0
 #: Bits of the filter that picks the texts to compare; its size doesn't depend on the input.
@@ -168,14 +170,13 @@ def filed(docs: DataFrame, key: str, text: str, common: np.ndarray, small: int)
     return map_texts(docs.select(*columns), "text", file, schema)
 
 
-def _may_link(a: str, b: str):
-    """Whether two sets that share a key can be similar, by size and by what follows the key.
+def _may_link(a: Column, b: Column) -> Column:
+    """Whether two sets (class, n, place) that share a key can be similar, by size and by what follows the key.
 
     Before the first key that two sets share they share nothing (but one shingle, for pairs).
     """
-    size = F.col(f"{a}.n") + F.col(f"{b}.n")
-    most = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
-    return (9 * most >= 4 * size) & (F.col(f"{a}.class") != F.col(f"{b}.class"))
+    most = F.least(a["n"] - a["place"], b["n"] - b["place"])
+    return (9 * most >= 4 * (a["n"] + b["n"])) & (a["class"] != b["class"])
 
 
 def _bits(ids: DataFrame) -> np.ndarray:
@@ -270,17 +271,16 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     keys = spread_by(keys, "key").distinct()
     size_and_place = F.shiftright("at", 31).cast("int").alias("n"), F.col("at").bitwiseAND((1 << 31) - 1).cast("int").alias("place")
     keys = keys.select("key", "class", *size_and_place)
-    list_of = Window.partitionBy("key")
     row = F.struct("class", "n", "place")
-    by_size = list_of.orderBy("n", "class")
-    lists = keys.select("*", F.lag(row).over(by_size).alias("before"), F.lead("class").over(by_size).alias("after"), F.first(row).over(by_size).alias("head"))
-    lists = stored(lists.where("before is not null or after is not null").select("key", row.alias("own"), "before", "head"), "lists")
-
-    def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
-        ends = F.col(f"{a}.class"), F.col(f"{b}.class")
-        return rows.where(_may_link(a, b)).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-
-    near = pairs(lists, "own", "before").unionByName(pairs(lists, "own", "head")).groupBy("a", "b").agg(F.count("*").alias("lists"))
+    by_size = Window.partitionBy("key").orderBy("n", "class")
+    before = F.collect_list(row).over(by_size.rowsBetween(-NEIGHBOURS, -1))
+    lists = keys.select("key", row.alias("own"), before.alias("before"), F.lead("class").over(by_size).alias("after"))
+    lists = lists.where((F.size("before") > 0) | F.col("after").isNotNull())
+    near = F.transform(F.filter("before", lambda x: _may_link(x, F.col("own"))), lambda x: x["class"])
+    lists = stored(lists.select("key", "own", near.alias("near")), "lists")
+
+    met = lists.select(F.col("own.class").alias("own"), F.explode("near").alias("other"))
+    near = met.groupBy(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).agg(F.count("*").alias("lists"))
     closest = Window.partitionBy("b").orderBy(F.desc("lists"), "a")
     near = near.withColumn("nth", F.row_number().over(closest)).where(F.col("nth") <= FIRST_PARTNERS)
     near = stored(near.select("a", "b"), "pairs")
@@ -292,7 +292,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     open_lists = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     members = stored(members.join(open_lists.select("key"), "key", "left_semi"), "open")
     x, y = members.alias("x"), members.alias("y")
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.own.class") < F.col("y.own.class")) & (F.col("x.root") != F.col("y.root")) & _may_link("x.own", "y.own"))
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.own.class") < F.col("y.own.class")) & (F.col("x.root") != F.col("y.root")) & _may_link(F.col("x.own"), F.col("y.own")))
     rest = met.select(F.col("x.own.class").alias("a"), F.col("y.own.class").alias("b")).distinct()
     rest = stored(rest.join(near, ["a", "b"], "left_anti"), "pairs")
     links = links.unionByName(_links(docs, key, text, rest, least))
