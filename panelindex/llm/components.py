@@ -14,7 +14,7 @@ from panelindex.llm.stored import stored
 
 
 def _tied(links: DataFrame, both_ways: bool) -> DataFrame:
-    """Links (high, low), low < high, after one star operation."""
+    """Links (high, low), low < high, after one star operation; some may be there twice."""
     around = links.select(F.col("high").alias("node"), F.col("low").alias("other"))
     if both_ways:
         around = around.unionByName(links.select(F.col("low").alias("node"), F.col("high").alias("other")))
@@ -27,7 +27,7 @@ def _tied(links: DataFrame, both_ways: bool) -> DataFrame:
         moved = moved.select(F.col("other").alias("high"), F.col("least").alias("low")).unionByName(
             least.select(F.col("node").alias("high"), F.col("least").alias("low"))
         )
-    return moved.where("high <> low").distinct()
+    return moved.where("high <> low")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -46,6 +46,6 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        now = stored(_tied(_tied(now, True), False), "stars")
+        now = stored(_tied(_tied(now, True), False).distinct(), "stars")
     roots = now.select(F.col("high").alias("node"), F.col("low").alias("root"))
     return roots.unionByName(now.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct())

@@ -295,7 +295,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.own.class") < F.col("y.own.class")) & (F.col("x.root") != F.col("y.root")) & _may_link(F.col("x.own"), F.col("y.own")))
     rest = met.select(F.col("x.own.class").alias("a"), F.col("y.own.class").alias("b")).distinct()
     rest = stored(rest.join(near, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionByName(_links(docs, key, text, rest, least))
+    # the components found so far are stars already, which takes fewer rounds than their links would
+    stars = roots.select(F.col("class").alias("a"), F.col("root").alias("b"))
+    links = stars.unionByName(_links(docs, key, text, rest, least))
     roots = stored(components(links), "roots").select(F.col("node").alias("class"), "root")
 
     ids = full.groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(roots, "class", "left")
