@@ -11,9 +11,9 @@ treats small and large sets differently:
 - The boundary is the size up to which filing the pairs costs less than scanning the lists.
 
 Equal sets are one class from the start, so copies cost nothing. A list of many similar sets would
-give a number of pairs that grows with its square. Therefore two rounds: first each set is compared
-only with a few others of about its size that it meets most often; then only pairs whose sets are still in
-different components are compared. Every pair that isn't compared is either below the threshold or
+give a number of pairs that grows with its square. Therefore two rounds: first all pairs of the short lists
+are compared, and each set of a long list only with a few others of about its size that it meets most often;
+then, in the long lists, only pairs whose sets are still in different components are compared. Every pair that isn't compared is either below the threshold or
 connected already, so the components are exact.
 """
 
@@ -33,10 +33,10 @@ from panelindex.operators.partitioning import spread_by
 
 SHINGLE = 5
 #: A shingle in more than this share of the texts is common. At most (mean set size / share) are.
-COMMON_SHARE = 0.0002
-#: In the first round a set is compared with at most so many others; the second round has no limit.
+COMMON_SHARE = 0.00003
+#: In the first round a set of long lists is compared with at most so many others; the second round has no limit.
 FIRST_PARTNERS = 8
-#: The others are taken from so many that stand before it in a list, by size.
+#: The others are taken from so many that stand before it in a list, by size. A list is long if it has sets beyond them.
 NEIGHBOURS = 8
 #: What comparing two sets costs, in filed keys.
 COMPARE_COST = 40.0
@@ -274,20 +274,21 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     row = F.struct("class", "n", "place")
     by_size = Window.partitionBy("key").orderBy("n", "class")
     before = F.collect_list(row).over(by_size.rowsBetween(-NEIGHBOURS, -1))
-    lists = keys.select("key", row.alias("own"), before.alias("before"), F.lead("class").over(by_size).alias("after"))
-    lists = lists.where((F.size("before") > 0) | F.col("after").isNotNull())
+    length = F.count("*").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    lists = keys.select("key", row.alias("own"), before.alias("before"), length.alias("length")).where("length > 1")
     near = F.transform(F.filter("before", lambda x: _may_link(x, F.col("own"))), lambda x: x["class"])
-    lists = stored(lists.select("key", "own", near.alias("near")), "lists")
+    lists = stored(lists.select("key", "own", near.alias("near"), (F.col("length") > NEIGHBOURS + 1).alias("long")), "lists")
 
-    met = lists.select(F.col("own.class").alias("own"), F.explode("near").alias("other"))
-    near = met.groupBy(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).agg(F.count("*").alias("lists"))
+    met = lists.select(F.col("own.class").alias("own"), F.explode("near").alias("other"), "long")
+    near = met.groupBy(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    near = near.agg(F.count("*").alias("lists"), F.every("long").alias("long"))
     closest = Window.partitionBy("b").orderBy(F.desc("lists"), "a")
-    near = near.withColumn("nth", F.row_number().over(closest)).where(F.col("nth") <= FIRST_PARTNERS)
+    near = near.withColumn("nth", F.row_number().over(closest)).where((F.col("nth") <= FIRST_PARTNERS) | ~F.col("long"))
     near = stored(near.select("a", "b"), "pairs")
     links = stored(_links(docs, key, text, near, least), "links")
     roots = components(links).select(F.col("node").alias("class"), "root")
 
-    members = lists.select("key", "own", F.col("own.class").alias("class")).join(roots, "class", "left")
+    members = lists.where("long").select("key", "own", F.col("own.class").alias("class")).join(roots, "class", "left")
     members = members.select("key", "own", F.coalesce("root", "class").alias("root"))
     open_lists = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     members = stored(members.join(open_lists.select("key"), "key", "left_semi"), "open")
