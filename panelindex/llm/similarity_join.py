@@ -33,7 +33,7 @@ from panelindex.operators.partitioning import spread_by
 
 SHINGLE = 5
 #: A shingle in more than this share of the texts is common. At most (mean set size / share) are.
-COMMON_SHARE = 0.00003
+COMMON_SHARE = 0.00005
 #: In the first round a set of long lists is compared with at most so many others; the second round has no limit.
 FIRST_PARTNERS = 8
 #: The others are taken from so many that stand before it in a list, by size. A list is long if it has sets beyond them.
