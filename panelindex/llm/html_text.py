@@ -5,12 +5,15 @@ subtree is hashed, Spark counts in how many different pages of a host a subtree
 that many pages have are deleted. Where a page itself says what is what (a nav or footer element, an
 advert class, an article), that counts too: such parts change from page to page, or a host has too few
 pages. Paragraphs of a declared article are never deleted for being repeated: others may quote them.
+Nor is what surrounds an article, and pages that publish the same article again count once for the
+subtrees inside it.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -49,16 +52,26 @@ _OTHER_NAMES = frozenset(
 
 
 class _Element:
-    __slots__ = ("tag", "start", "other", "content", "hash")
+    __slots__ = ("tag", "start", "other", "article", "around", "said", "hash")
 
-    def __init__(self, tag: str, start: int, other: bool, content: bool):
-        self.tag, self.start, self.other, self.content, self.hash = tag, start, other, content, 0
+    def __init__(self, tag: str, start: int, other: bool, article: _Element | None):
+        self.tag, self.start, self.other = tag, start, other
+        self.article = self if tag in _CONTENT else article  # the closest declared one
+        self.around = False  # whether a declared article lies inside
+        self.said = xxhash.xxh64() if tag in _CONTENT else None  # the text of a declared article
+        self.hash = 0
 
 
-def blocks_of(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
-    """The page's blocks of main text, each with the hashes of the subtrees around it, and all hashes.
+class Blocks(NamedTuple):
+    main: list[tuple[str, list[int]]]  # the blocks of main text, each with the hashes of the subtrees around it
+    subtrees: set[tuple[int, int | None]]  # all hashes, each with that of the text of the article around it
+    article: int | None  # the hash of the main text, if an article declares it
 
-    Subtrees of prose inside an article have no hash, as they aren't deleted.
+
+def blocks_of(page: str) -> Blocks:
+    """The page's blocks of main text and its subtrees.
+
+    Subtrees around an article and those of prose inside one have no hash, as they aren't deleted.
     """
     open_elements: list[_Element] = []
     closed: list[_Element] = []
@@ -74,7 +87,7 @@ def blocks_of(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
 
     def close(depth: int, end: int) -> None:
         for e in open_elements[depth:]:
-            if e.tag not in ("html", "body") and not (e.content and (e.tag in _PROSE or e.tag in _CONTENT)):
+            if e.tag not in ("html", "body") and not e.around and not (e.article and (e.tag in _PROSE or e.tag in _CONTENT)):
                 e.hash = xxhash.xxh64_intdigest(page[e.start : end].rstrip()) >> 1
                 closed.append(e)
         del open_elements[depth:]
@@ -100,18 +113,31 @@ def blocks_of(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
         if tag == "hr":
             continue
         above = open_elements[-1] if open_elements else None
-        content = tag in _CONTENT or bool(above and above.content)
-        other = bool(above and above.other) or tag in _OTHER or tag == "header" and not content
+        article = above and above.article
+        other = bool(above and above.other) or tag in _OTHER or tag == "header" and not article
         if not other and m["attributes"].strip() and tag not in ("html", "body", "article", "main"):
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m["attributes"])).lower()
             other = not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        open_elements.append(_Element(tag, m.start(), other, content))
+        if tag in _CONTENT and not other:
+            for e in reversed(open_elements):
+                if e.around:
+                    break
+                e.around = True
+        open_elements.append(_Element(tag, m.start(), other, article))
     text.append(page[at:])
     end_block()
     close(0, len(page))
-    if any(around and around[-1].content for _, around in found):
-        found = [(said, around) for said, around in found if around and around[-1].content]
-    return [(said, [e.hash for e in around if e.hash]) for said, around in found], [e.hash for e in closed]
+    declared = [(said, around) for said, around in found if around and around[-1].article]
+    whole = xxhash.xxh64()
+    for said, around in declared:
+        line = f"{said}\n".encode("utf-8", "replace")
+        whole.update(line)
+        for e in around:
+            if e.said:
+                e.said.update(line)
+    subtrees = {(e.hash, e.article.said.intdigest() >> 1 if e.article else None) for e in closed}
+    main = [(said, [e.hash for e in around if e.hash]) for said, around in declared or found]
+    return Blocks(main, subtrees, whole.intdigest() >> 1 if declared else None)
 
 
 def host_of(url: Column) -> Column:
@@ -121,23 +147,26 @@ def host_of(url: Column) -> Column:
 def template_subtrees(pages: DataFrame) -> DataFrame:
     """(host, subtree): the hashes of subtrees that recur across many different pages (url, html) of a host.
 
-    Copies of a page count as one page.
+    Copies of a page count as one page. Inside an article, so do pages with the same article text.
     """
 
     def hashes(rows: pa.RecordBatch, texts: pa.Array) -> dict:
-        out = {"host": [], "page": [], "subtree": []}
-        for host, page in zip(rows.column("host").to_pylist(), texts.to_pylist(), strict=True):
-            own = {*blocks_of(page)[1], 0}
-            out["host"] += [host] * len(own)
-            out["page"] += [xxhash.xxh64_intdigest(page) >> 1] * len(own)
-            out["subtree"] += own
-        return {"host": pa.array(out["host"], pa.string()), "page": pa.array(out["page"], pa.int64()), "subtree": pa.array(out["subtree"], pa.int64())}
-
-    found = map_texts(pages.select(host_of(F.col("url")).alias("host"), "html"), "html", hashes, "host string, page long, subtree long").distinct()
-    counts = found.groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-    often = counts.where((F.col("subtree") != 0) & (F.col("pages") >= TEMPLATE_PAGES))
-    hosts = counts.where("subtree = 0").select("host", F.col("pages").alias("all_pages"))
-    return often.join(hosts, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")).select("host", "subtree")
+        out = {"host": [], "page": [], "article": [], "subtree": []}
+        for host, html in zip(rows.column("host").to_pylist(), texts.to_pylist(), strict=True):
+            page, blocks = xxhash.xxh64_intdigest(html) >> 1, blocks_of(html)
+            for subtree, article in blocks.subtrees | {(0, blocks.article)}:
+                out["host"].append(host)
+                out["page"].append(page)
+                out["article"].append(page if article is None else article)
+                out["subtree"].append(subtree)
+        return {c: pa.array(x, pa.string() if c == "host" else pa.int64()) for c, x in out.items()}
+
+    found = map_texts(pages.select(host_of(F.col("url")).alias("host"), "html"), "html", hashes, "host string, page long, article long, subtree long")
+    counts = found.groupBy("host", "subtree").agg(F.countDistinct("page").alias("pages"), F.countDistinct("article").alias("articles"))
+    often = counts.where((F.col("subtree") != 0) & (F.least("pages", "articles") >= TEMPLATE_PAGES))
+    hosts = counts.where("subtree = 0").select("host", F.col("pages").alias("all_pages"), F.col("articles").alias("all_articles"))
+    share = (F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages")) & (F.col("articles") >= TEMPLATE_SHARE * F.col("all_articles"))
+    return often.join(hosts, "host").where(share).select("host", "subtree")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -149,7 +178,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
 
     def read(rows: pa.RecordBatch, texts: pa.Array) -> dict:
-        blocks = [[{"said": said, "around": around} for said, around in blocks_of(page)[0]] for page in texts.to_pylist()]
+        blocks = [[{"said": said, "around": around} for said, around in blocks_of(page).main] for page in texts.to_pylist()]
         kind = pa.list_(pa.struct([("said", pa.string()), ("around", pa.list_(pa.int64()))]))
         return {c: rows.column(c) for c in ("page_id", "url", "host", "row")} | {"blocks": pa.array(blocks, kind)}
 

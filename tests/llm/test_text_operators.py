@@ -192,6 +192,16 @@ def test_main_text_leaves_the_template_out(spark):
     assert got[20] == "" and got[21] == "T\n\nOne"
 
 
+def test_articles_published_again_stay_whole(spark):
+    story = "<article><h1>Tea</h1><p>You need<ul><li>water<li>leaves</ul><div>and time</div></article>"
+    box = "<div>Read this site every day</div>"
+    rows = [(k, f"http://site.org/{k}", f"<nav>Menu {k}</nav><div>{story}</div><div class='ad'>Buy {k}</div>") for k in range(9)]
+    rows += [(k, f"http://site.org/{k}", f"<div><article><p>Story {k}</p>{box}</article></div>") for k in range(20, 29)]
+    got = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[k] for k in range(9)} == {"Tea\n\nYou need\n\nwater\n\nleaves\n\nand time"}
+    assert all(got[k] == f"Story {k}" for k in range(20, 29))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = none.select("doc_id", F.lit(1).alias("toxic"), F.lit(1).alias("quality"))
