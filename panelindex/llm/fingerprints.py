@@ -44,13 +44,18 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def lexicon(docs: DataFrame, text: str = "text", band: tuple[float, float] = BAND) -> np.ndarray:
     """The sorted hashes of all terms whose share of the texts lies in `band`, exactly.
 
-    A term that is frequent overall is frequent in some part of the texts. So a first pass names what
-    is frequent within a part, and a second counts only these. A text has a bounded number of terms on
-    average; the lexicon holds at most that number over the lower limit, however many texts there are.
+    Tasks count the terms of their texts, Spark adds the counts up, and only terms inside the band leave it.
+    A text has a bounded number of terms on average; the lexicon holds at most that number over the lower
+    limit, however many texts there are.
     """
     least, most = band
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    def counted(held: list[np.ndarray], texts: int) -> pa.RecordBatch:
+        """How many texts have each term; the term 0 stands for all texts."""
+        term, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_pydict({"term": np.append(term, np.uint64(0)).view(np.int64), "texts": np.append(times, texts)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, texts = [], 0, 0
         for batch in batches:
             column = strings(batch.column(0))
@@ -58,28 +63,10 @@ def lexicon(docs: DataFrame, text: str = "text", band: tuple[float, float] = BAN
                 held.append(_terms(column.slice(i, j - i))[1])
                 size, texts = size + len(held[-1]), texts + j - i
                 if size >= _COUNTED_AT_ONCE:
-                    yield *np.unique(np.concatenate(held), return_counts=True), texts
+                    yield counted(held, texts)
                     held, size, texts = [], 0, 0
         if held:
-            yield *np.unique(np.concatenate(held), return_counts=True), texts
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for term, times, texts in parts(batches):
-            yield pa.RecordBatch.from_pydict({"term": term[times >= least * texts].view(np.int64)})
-
-    frequent = docs.select(text).mapInArrow(name, "term long").distinct()
-    known = np.sort(frequent.toPandas()["term"].to_numpy(np.int64).view(np.uint64))
-    sent = docs.sparkSession.sparkContext.broadcast(known)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, all_texts = np.zeros(len(sent.value), np.int64), 0
-        for term, times, texts in parts(batches):
-            at = np.searchsorted(term, sent.value)
-            there = np.append(term, np.uint64(0))[at] == sent.value
-            total += np.where(there, np.append(times, 0)[at], 0)
-            all_texts += texts
-        terms = np.append(sent.value, np.uint64(0)).view(np.int64)
-        yield pa.RecordBatch.from_pydict({"term": terms, "texts": np.append(total, all_texts)})
+            yield counted(held, texts)
 
     counts = stored(docs.select(text).mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts")), "terms")
     n = (counts.where("term = 0").first() or [0, 0])[1]

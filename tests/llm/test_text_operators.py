@@ -131,6 +131,15 @@ def test_fingerprints_show_likeness(spark, docs):
     assert by_id[21]["near"] > 0.8 and all(0 <= r["near"] <= 1 for r in rows)
 
 
+def test_only_terms_of_the_band_reach_the_driver(spark, monkeypatch):
+    rows = [(f"all {'some' if k % 10 == 0 else ''} only{k} own{k}",) for k in range(200)]
+    docs = spark.createDataFrame(rows, "text string").repartition(8)
+    sent, collect = [], type(docs).toPandas
+    monkeypatch.setattr(type(docs), "toPandas", lambda frame: sent.append(collect(frame)) or sent[-1])
+    assert fingerprints.lexicon(docs, band=(0.05, 0.5)).size == 1
+    assert sum(map(len, sent)) == 1
+
+
 def test_shards_follow_weights_and_grow_only_into_the_new_one(spark):
     tree = [sharding.Shard(0, 0, 0, 1.0), sharding.Shard(1, 0, 0, 2.0), sharding.Shard(2, 1, 0, 0.0), sharding.Shard(3, 2, 1, 3.0)]
     rows = spark.range(30_000).select("id", *[sharding.placed(F.col("id"), t)["shard"].alias(n) for n, t in (("own", tree), ("old", sharding.even_tree(7)), ("new", sharding.even_tree(8)))])
