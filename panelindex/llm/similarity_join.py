@@ -38,6 +38,10 @@ COMMON_SHARE = 0.00005
 FIRST_PARTNERS = 8
 #: The others are taken from so many that stand before it in a list, by size. A list is long if it has sets beyond them.
 NEIGHBOURS = 8
+#: Lists of more sets are split into ranges of about so many.
+RANGE_SETS = 4096
+#: So many ranges a list at most, as each of its sets is compared with their bounds.
+MOST_RANGES = 256
 #: What comparing two sets costs, in filed keys.
 COMPARE_COST = 40.0
 #: Bits of the filter that picks the texts to compare; its size doesn't depend on the input.
@@ -250,6 +254,32 @@ def _links(docs: DataFrame, key: str, text: str, pairs: DataFrame, least: DataFr
     return both.where(9 * F.size(F.array_intersect("x", "y")) >= 4 * (F.col("x_size") + F.col("y_size"))).select("a", "b")
 
 
+def in_ranges(keys: DataFrame) -> DataFrame:
+    """`keys` (key, at, class) with range and carried: lists of many sets are split by size and class.
+
+    The ranges of a split list count from 1, and each also has the last sets of the range before it, marked
+    as carried. Other lists are whole, in the range 0. `at` holds the size of the set above its 31 lowest bits.
+    """
+    # a long list has a row in the sample almost surely, whether its rows are copies or not
+    drawn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(RANGE_SETS)) == 0
+    sampled = F.broadcast(stored(keys.where(drawn).select("key").distinct(), "sampled"))
+    own = stored(keys.join(sampled, "key", "left_semi").distinct(), "sampled")
+    place = F.shiftleft(F.shiftright("at", 31), 31) + F.shiftright("class", 33) + (1 << 30)
+    own = own.withColumn("order", place)
+    bound = F.when(F.pmod(F.xxhash64("key", "class"), F.lit(RANGE_SETS)) == 0, F.col("order"))
+    bounds = own.groupBy("key").agg(F.count("*").alias("sets"), F.array_sort(F.collect_list(bound)).alias("bounds")).where(F.col("sets") > RANGE_SETS)
+    some = F.filter("bounds", lambda _, k: k % F.ceil(F.size("bounds") / MOST_RANGES) == 0)
+    own = own.join(F.broadcast(bounds.select("key", some.alias("bounds"))), "key", "left")
+    before = F.size(F.filter("bounds", lambda b: b <= F.col("order")))
+    own = own.withColumn("range", F.when(F.col("bounds").isNull(), 0).otherwise(before + 1))
+    from_last = Window.partitionBy("key", "range").orderBy(F.desc("order"), F.desc("class"))
+    last = own.where("range > 0").withColumn("nth", F.row_number().over(from_last)).where(F.col("nth") <= NEIGHBOURS)
+    columns = "key", "at", "class"
+    whole = keys.join(sampled, "key", "left_anti").select(*columns, F.lit(0).alias("range"), F.lit(False).alias("carried"))
+    own = own.select(*columns, "range", F.lit(False).alias("carried"))
+    return whole.unionByName(own).unionByName(last.select(*columns, (F.col("range") + 1).alias("range"), F.lit(True).alias("carried")))
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of `docs`: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
@@ -268,16 +298,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # size and place share a column, as most rows of all are shuffled here, once
     keys = full.select("n_shingles", "class", F.explode(F.arrays_zip("keys", "places")).alias("k"))
     keys = keys.select(F.col("k.keys").alias("key"), (F.shiftleft("n_shingles", 31) + F.col("k.places")).alias("at"), "class")
-    keys = spread_by(keys, "key").distinct()
+    keys = spread_by(in_ranges(keys), "key", "range").distinct()
     size_and_place = F.shiftright("at", 31).cast("int").alias("n"), F.col("at").bitwiseAND((1 << 31) - 1).cast("int").alias("place")
-    keys = keys.select("key", "class", *size_and_place)
+    keys = keys.select("key", "range", "carried", "class", *size_and_place)
     row = F.struct("class", "n", "place")
-    by_size = Window.partitionBy("key").orderBy("n", "class")
+    by_size = Window.partitionBy("key", "range").orderBy("n", "class")
     before = F.collect_list(row).over(by_size.rowsBetween(-NEIGHBOURS, -1))
     length = F.count("*").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    lists = keys.select("key", row.alias("own"), before.alias("before"), length.alias("length")).where("length > 1")
+    split = F.col("range") > 0
+    lists = keys.select("key", "carried", split.alias("split"), row.alias("own"), before.alias("before"), length.alias("length"))
+    lists = lists.where("not carried and (split or length > 1)")
     near = F.transform(F.filter("before", lambda x: _may_link(x, F.col("own"))), lambda x: x["class"])
-    lists = stored(lists.select("key", "own", near.alias("near"), (F.col("length") > NEIGHBOURS + 1).alias("long")), "lists")
+    lists = stored(lists.select("key", "own", near.alias("near"), (F.col("split") | (F.col("length") > NEIGHBOURS + 1)).alias("long")), "lists")
 
     met = lists.select(F.col("own.class").alias("own"), F.explode("near").alias("other"), "long")
     near = met.groupBy(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))

@@ -62,6 +62,26 @@ def test_groups_equal_brute_force(docs, texts):
     assert sorted((r["doc_id"] for r in kept.collect()), key=str) == sorted([1, 2, 3, 4, 7, 10, None], key=str)
 
 
+def test_long_lists_are_split_with_the_sets_before(spark, docs, monkeypatch):
+    whole = sorted(map(tuple, similarity_join.similar_groups(docs).select("doc_id", "component_id").collect()), key=str)
+    monkeypatch.setattr(similarity_join, "RANGE_SETS", 50)
+    keys = spark.range(3000).select(F.lit(1).cast("long").alias("key"), F.shiftleft(F.col("id") % 3 + 9, 31).alias("at"), F.xxhash64("id").alias("class"))
+    rows = similarity_join.in_ranges(keys.unionByName(keys.limit(9).withColumn("key", F.lit(2).cast("long")))).collect()
+    order = sorted((r["at"], r["class"]) for r in rows if r["key"] == 1 and not r["carried"])
+    assert len(order) == 3000 and {r["range"] for r in rows if r["key"] == 2} == {0}
+    ranges = {}
+    for r in rows:
+        if r["key"] == 1:
+            ranges.setdefault(r["range"], []).append((r["at"], r["class"], r["carried"]))
+    assert len(ranges) > 20 and max(map(len, ranges.values())) < 1000
+    for own in map(sorted, ranges.values()):
+        first = order.index(own[0][:2])
+        assert [x[:2] for x in own] == order[first : first + len(own)] and sum(x[2] for x in own) <= similarity_join.NEIGHBOURS
+    monkeypatch.setattr(similarity_join, "RANGE_SETS", 2)
+    monkeypatch.setattr(similarity_join, "NEIGHBOURS", 1)
+    assert sorted(map(tuple, similarity_join.similar_groups(docs).select("doc_id", "component_id").collect()), key=str) == whole
+
+
 def test_components_are_rooted_at_their_least_node(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 90), (90, 100), (95, 95), (100, 97)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
