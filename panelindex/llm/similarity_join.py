@@ -13,8 +13,9 @@ treats small and large sets differently:
 Equal sets are one class from the start, so copies cost nothing. A list of many similar sets would
 give a number of pairs that grows with its square. Therefore two rounds: first all pairs of the short lists
 are compared, and each set of a long list only with a few others of about its size that it meets most often;
-then, in the long lists, only pairs whose sets are still in different components are compared. Every pair that isn't compared is either below the threshold or
-connected already, so the components are exact.
+then tasks get tiles of the long lists that still hold several components, and compare the sets of the
+smaller ones with all others there. A tile gives only links that connect something, so no row is made for a
+pair. Every pair that isn't compared is connected already or can't be similar, so the components are exact.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ NEIGHBOURS = 8
 RANGE_SETS = 4096
 #: So many ranges a list at most, as each of its sets is compared with their bounds.
 MOST_RANGES = 256
+#: A tile of a long list weighs about so much at most on each side, where a set weighs its size and SET_WEIGHT.
+TILE_WEIGHT = 3_000_000
+SET_WEIGHT = 1000
 #: What comparing two sets costs, in filed keys.
 COMPARE_COST = 40.0
 #: Bits of the filter that picks the texts to compare; its size doesn't depend on the input.
@@ -254,6 +258,76 @@ def _links(docs: DataFrame, key: str, text: str, pairs: DataFrame, least: DataFr
     return both.where(9 * F.size(F.array_intersect("x", "y")) >= 4 * (F.col("x_size") + F.col("y_size"))).select("a", "b")
 
 
+def in_tiles(members: DataFrame) -> DataFrame:
+    """The sets of lists with several components, dealt to tiles in which each pair that matters meets.
+
+    `members` (key, class, n, root) are the sets of each list. All but those of a list's largest component
+    search for links: each of them is in one tile with each other set of the list, on the sides `search`
+    and `home`. Lists of one component need no search and aren't returned.
+    """
+    weight = F.sum(F.col("n") + SET_WEIGHT)
+    parts = members.groupBy("key", "root").agg(F.count("*").alias("sets"), weight.alias("weight"))
+    parts = parts.groupBy("key").agg(F.max(F.struct("sets", "root", "weight")).alias("main"), F.sum("weight").alias("weight"), F.count("*").alias("roots"))
+    ranges = lambda x: F.ceil(x / TILE_WEIGHT).cast("int")
+    sides = {"homes": ranges(F.col("weight")), "searches": ranges(F.col("weight") - F.col("main.weight"))}
+    own = members.join(parts.where("roots > 1").select("key", F.col("main.root").alias("main"), *[c.alias(n) for n, c in sides.items()]), "key")
+    own = own.withColumns({"home": F.pmod(F.xxhash64("class"), "homes").cast("int"), "search": F.pmod(F.xxhash64("class", "key"), "searches").cast("int")})
+    tile = lambda home, search: home * F.col("searches") + search
+    across = lambda n, place: F.transform(F.sequence(F.lit(0), F.col(n) - 1), place)
+    tiles = across("searches", lambda k: tile(F.col("home"), k))
+    searching = F.col("root") != F.col("main")
+    tiles = F.when(searching, F.array_union(tiles, across("homes", lambda k: tile(k, F.col("search"))))).otherwise(tiles)
+    own = own.withColumn("tile", F.explode(tiles))
+    is_home = F.floor(F.col("tile") / F.col("searches")) == F.col("home")
+    return own.select("key", "tile", "class", "root", is_home.alias("home"), (searching & (F.col("tile") % F.col("searches") == F.col("search"))).alias("search"))
+
+
+def connecting_links(root: np.ndarray, home: np.ndarray, search: np.ndarray, at: np.ndarray, value: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar sets of different roots, one from `search` and one from `home`.
+
+    Only links that connect something not yet connected are given. Set k holds value[at[k]:at[k + 1]].
+    """
+    size = np.diff(at)
+    owner = np.repeat(np.arange(len(size)), size)
+    _, column, times = np.unique(value, return_inverse=True, return_counts=True)
+    often = times[column] > 1
+    owner, column = owner[often], (np.cumsum(times > 1) - 1)[column[often]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    x, y = np.flatnonzero(search), np.flatnonzero(home)
+    shared = np.zeros((len(x), len(y)), np.float32)
+    wide = max(1, 8_000_000 // len(size))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, wide):
+        a, b = np.searchsorted(column, [first, first + wide])
+        holds = np.zeros((len(size), min(wide, int(column[-1]) + 1 - first)), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        shared += holds[x] @ holds[y].T
+    group, links = root.copy(), []
+    for k, i in enumerate(x):
+        near = y[9 * shared[k] >= 4 * (size[i] + size[y])]
+        near = near[group[near] != group[i]]
+        for j in near[np.unique(group[near], return_index=True)[1]]:
+            links.append((i, j))
+            group[group == group[j]] = group[i]
+    return links
+
+
+def _connecting(docs: DataFrame, key: str, text: str, members: DataFrame, least: DataFrame) -> DataFrame:
+    """Links (a, b) that join the components which meet in the lists of `members`, wherever similar sets do."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        root, home, search, kind = (rows.column(c).to_numpy() for c in ("root", "home", "search", "class"))
+        values = rows.column("values").combine_chunks()
+        at = np.append(0, np.cumsum(values.value_lengths().to_numpy()))
+        links = connecting_links(root, home, search, at, values.flatten().to_numpy()) if search.any() else []
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": kind[ends[:, 0]], "b": kind[ends[:, 1]]})
+
+    tiles = stored(in_tiles(members), "tiles")
+    sets = _sets_of(docs, key, text, stored(tiles.select("class").distinct().join(least, "class"), "compared"), True)
+    return tiles.join(sets.select("class", "values"), "class").groupBy("key", "tile").applyInArrow(compare, "a long, b long")
+
+
 def in_ranges(keys: DataFrame) -> DataFrame:
     """`keys` (key, at, class) with range and carried: lists of many sets are split by size and class.
 
@@ -320,17 +394,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = stored(_links(docs, key, text, near, least), "links")
     roots = components(links).select(F.col("node").alias("class"), "root")
 
-    members = lists.where("long").select("key", "own", F.col("own.class").alias("class")).join(roots, "class", "left")
-    members = members.select("key", "own", F.coalesce("root", "class").alias("root"))
-    open_lists = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    members = stored(members.join(open_lists.select("key"), "key", "left_semi"), "open")
-    x, y = members.alias("x"), members.alias("y")
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.own.class") < F.col("y.own.class")) & (F.col("x.root") != F.col("y.root")) & _may_link(F.col("x.own"), F.col("y.own")))
-    rest = met.select(F.col("x.own.class").alias("a"), F.col("y.own.class").alias("b")).distinct()
-    rest = stored(rest.join(near, ["a", "b"], "left_anti"), "pairs")
+    members = lists.where("long").select("key", F.col("own.class").alias("class"), F.col("own.n").alias("n")).join(roots, "class", "left")
+    members = stored(members.select("key", "class", "n", F.coalesce("root", "class").alias("root")), "members")
     # the components found so far are stars already, which takes fewer rounds than their links would
     stars = roots.select(F.col("class").alias("a"), F.col("root").alias("b"))
-    links = stars.unionByName(_links(docs, key, text, rest, least))
+    links = stars.unionByName(_connecting(docs, key, text, members, least))
     roots = stored(components(links), "roots").select(F.col("node").alias("class"), "root")
 
     ids = full.groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(roots, "class", "left")

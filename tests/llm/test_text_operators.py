@@ -62,6 +62,35 @@ def test_groups_equal_brute_force(docs, texts):
     assert sorted((r["doc_id"] for r in kept.collect()), key=str) == sorted([1, 2, 3, 4, 7, 10, None], key=str)
 
 
+@pytest.mark.parametrize("copies", [300, 900])
+def test_groups_of_near_copies_take_rows_in_proportion(spark, monkeypatch, copies):
+    rnd, base, rows = random.Random(copies), prose(7, 90), []
+    for k in range(copies):
+        own = list(base)
+        for at in rnd.sample(range(90), rnd.randint(1, 5)):
+            own[at] = f"edit{k}x{at}"
+        rows.append((k, " ".join(own)))
+    sets, group = [shingles(t) for _, t in rows], list(range(copies))
+    for a, b in itertools.combinations(range(copies), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            group = [group[a] if g == group[b] else g for g in group]
+    written, store = {}, similarity_join.stored
+    monkeypatch.setattr(similarity_join, "stored", lambda frame, label: written.setdefault(label, []).append(store(frame, label)) or written[label][-1])
+    got = {r["doc_id"]: r["component_id"] for r in similarity_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    assert got == {k: group.index(g) for k, g in enumerate(group)}
+    assert max(frame.count() for frames in written.values() for frame in frames) < 60 * copies
+
+
+def test_sets_that_may_link_meet_in_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "TILE_WEIGHT", 20_000)
+    members = [(key, 100 * key + k, 9, 0 if k < 50 else k) for key in (1, 2) for k in range(80 if key == 1 else 50)]
+    rows = similarity_join.in_tiles(spark.createDataFrame(members, "key long, class long, n int, root long")).collect()
+    assert {r["key"] for r in rows} == {1}
+    met = [(x["class"], y["class"]) for x in rows for y in rows if x["tile"] == y["tile"] and x["search"] and y["home"]]
+    assert sorted(met) == [(x, y) for x in range(150, 180) for y in range(100, 180)]
+    assert len({r["tile"] for r in rows}) == 10
+
+
 def test_long_lists_are_split_with_the_sets_before(spark, docs, monkeypatch):
     whole = sorted(map(tuple, similarity_join.similar_groups(docs).select("doc_id", "component_id").collect()), key=str)
     monkeypatch.setattr(similarity_join, "RANGE_SETS", 50)
