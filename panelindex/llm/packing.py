@@ -12,7 +12,6 @@ device waits for another. Partitions are packed on their own; nothing is shuffle
 
 from __future__ import annotations
 
-import base64
 import os
 from bisect import bisect_right, insort
 from collections import defaultdict
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelindex.llm.stored import read_table
+from panelindex.llm.tokens import byte_encoder, byte_vocabulary
 from panelindex.llm.words import slices, strings
 
 TIERS = (256, 512, 1024, 2048)
@@ -33,8 +33,6 @@ END_TOKEN = 1
 STEP_TOKENS = 32 * 2048
 #: Tokens that wait in a task for a window that they fit into.
 WAITING_TOKENS = 2_000_000
-#: How the vocabulary of byte_bpe_50k splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SCHEMA = "start long, length long, doc_tokens long, sequence_id long, offset long, context int, step long, ids binary"
 
 
@@ -105,19 +103,6 @@ class Packer:
             yield self._fill(min(TIERS[-1], 1 << (self.waiting.bit_length() - 1)))
 
 
-def vocabulary(folder: str) -> bytes:
-    """The merge ranks of byte_bpe_50k, to be sent to the tasks."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
-
-
-def encoder(ranks: bytes):
-    import tiktoken
-
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
-
-
 def packed(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The pieces of all documents: key, start, length, doc_tokens, sequence_id, offset, context, step, ids.
 
@@ -126,10 +111,10 @@ def packed(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", text: str =
     piece. Null and empty texts are only the end token. Strings of control tokens are ordinary text.
     Rows with equal or null keys are documents of their own; other columns are ignored.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_dir))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(byte_vocabulary(tokenizer_dir))
 
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_to_numpy
+        encode = byte_encoder(vocabulary.value)
         first = TaskContext.get().partitionId() << 36
         packer, made, of_context = Packer(), 0, defaultdict(int)
         steps: dict[tuple[int, int], int] = {}
@@ -159,7 +144,7 @@ def packed(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", text: str =
             key_type, texts = part.schema.field(0).type, strings(part.column(1))
             for i, j in slices(texts):
                 for name, said in zip(part.column(0).slice(i, j - i).to_pylist(), texts.slice(i, j - i).to_pylist(), strict=True):
-                    ids = np.append(encode(said, allowed_special=set(), disallowed_special=()), np.uint32(END_TOKEN)).astype(np.uint32)
+                    ids = np.append(encode(said), np.uint32(END_TOKEN))
                     for window in packer.add(name, ids):
                         size += note(window)
                 if size > WAITING_TOKENS:

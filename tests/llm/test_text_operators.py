@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from panelindex.llm import chat, decontamination, fingerprints, html_text, packing, quality, sharding, similarity_join, toxicity, warc
@@ -199,10 +200,14 @@ def test_shards_follow_weights_and_grow_only_into_the_new_one(spark):
     assert all(r[1] == r[2] == r[3] for r in slots.collect())
 
 
-def test_packing_is_a_round_trip_without_padding(docs, texts):
+def test_packing_is_a_round_trip_without_padding(spark, docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
+    odd = [(60, "x" + " " * 2_000_000 + "y"), (61, "\n" * 2_000_000), (62, "a <|endoftext|> b")]
+    texts, docs = texts + odd, docs.select("doc_id", "text").unionByName(spark.createDataFrame(odd, "doc_id long, text string"))
     rows = packing.packed(docs, folder).collect()
-    encode = packing.encoder(packing.vocabulary(folder)).encode_ordinary
+    whole = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    whole.encode_special_tokens = True
+    encode = lambda text: whole.encode(text, add_special_tokens=False).ids
     want = sorted([*encode(t or ""), packing.END_TOKEN] for _, t in texts)
     ids = {i: sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"]) for i, _ in texts if i != 30}
     got = sorted([int(x) for r in own for x in np.frombuffer(r["ids"], "<u4")] for own in ids.values())
