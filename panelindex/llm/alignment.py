@@ -9,6 +9,9 @@ hash numbers the pairs without gaps, so the counts of a task become a dense vect
 up in a tree. The second pass aligns the texts again and looks the counts up: the hash gives a place,
 where the pair itself is stored to verify it. Tables have a fixed greatest size; if there are more pairs, ranges
 of ids have tables of their own, and each takes a pass.
+
+Neither tokenizer has a token that goes on with a space after something else. So texts are cut before such
+spaces, and equal parts of the texts at hand are encoded and aligned once.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +40,8 @@ HELD_PAIRS = 2_000_000
 FAN_IN = 32
 SLICE_COUNTS = 1 << 16
 _LINKS_AT_ONCE = 4_000_000
+#: Texts that are cut and aligned together; the more, the more parts are equal.
+SLICE_BYTES = 8_000_000
 
 
 class PairHash(NamedTuple):
@@ -93,14 +99,69 @@ class PairTable(NamedTuple):
 
 
 class Aligned(NamedTuple):
-    """The tokens of all texts in one row each side, and the group and text that each belongs to."""
+    """The tokens of the distinct parts of some texts, each side in a row, with the group and part of each token."""
 
     a: np.ndarray
     b: np.ndarray
     group_a: np.ndarray
     group_b: np.ndarray
-    text_a: np.ndarray
-    text_b: np.ndarray
+    part_a: np.ndarray
+    part_b: np.ndarray
+    part: np.ndarray  # the parts that all texts are made of, one text after another
+    cut: np.ndarray  # per text the place of its first part there, and one more entry for the end
+
+    def per_text(self, value: np.ndarray) -> np.ndarray:
+        """The sum of each text's parts, from a value for each distinct part."""
+        total = np.append(0, np.cumsum(value[self.part]))
+        return total[self.cut[1:]] - total[self.cut[:-1]]
+
+    def texts(self) -> np.ndarray:
+        """The number of the text that each entry of `part` belongs to."""
+        return np.repeat(np.arange(len(self.cut) - 1), np.diff(self.cut))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text begins and the last ends."""
+    if not len(texts) or texts.buffers()[2] is None:
+        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    at = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
+    return np.frombuffer(texts.buffers()[2], np.uint8)[at[0] : at[-1]], at - at[0]
+
+
+def _after_solid(said: np.ndarray) -> np.ndarray:
+    """Whether the byte before each one, or before the end, is the last of a character other than white space.
+
+    White space outside ASCII begins with the byte C2 and takes two, or with E1 to E3 and takes three.
+    Other characters that begin so, and control characters, are taken for white space too.
+    """
+    before = np.append(np.full(3, 32, np.uint8), said)
+    three, two, one = before[:-2], before[1:-1], before[2:]
+    return ((one > 32) & (one < 127)) | ((one > 127) & (two != 0xC2) & ~((three > 0xE0) & (three < 0xE4)))
+
+
+def text_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """(distinct parts, parts of all texts, first part of each text) of a space and each text that isn't empty.
+
+    A part begins with a space, and the part before it ends with something else than white space.
+    """
+    raw, at = _bytes(texts)
+    size = np.diff(at)
+    spaces = np.append(0, np.cumsum(size > 0))
+    said = np.full(len(raw) + spaces[-1], 32, np.uint8)
+    said[np.arange(len(raw)) + np.repeat(spaces[1:], size)] = raw
+    first = (said == 32) & _after_solid(said)[:-1]
+    begin = at[:-1] + spaces[:-1]
+    first[begin[size > 0]] = True
+    start = np.flatnonzero(first)
+    offsets = pa.py_buffer(np.append(start, len(said)).astype(np.int32))
+    found = pa.Array.from_buffers(pa.string(), len(start), [None, offsets, pa.py_buffer(said)]).dictionary_encode()
+    cut = np.searchsorted(start, np.append(begin, len(said)))
+    return found.dictionary, found.indices.to_numpy().astype(np.int64), cut
 
 
 class Aligner:
@@ -118,19 +179,44 @@ class Aligner:
         self.bytes_b = [bytes([int(name(i)[3:5], 16)]) if self.pieces.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(self.pieces.get_piece_size())]
         self.size_b = np.array([len(x) for x in self.bytes_b])
 
+    def _encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of side A and the part of each. Parts that don't end in white space are encoded together."""
+        said, at = _bytes(parts)
+        solid = _after_solid(said)[at[1:]]
+        joined, apart = np.flatnonzero(solid), np.flatnonzero(~solid)
+        ids = self.encode(said[np.repeat(solid, np.diff(at))].tobytes().decode())
+        own = joined[np.searchsorted(np.cumsum(np.diff(at)[joined]), np.cumsum(self.size_a[ids]))]
+        rest = [self.encode(part) for part in parts.take(pa.array(apart)).to_pylist()]
+        own = np.append(own, np.repeat(apart, [len(i) for i in rest]))
+        order = np.argsort(own, kind="stable")
+        return np.concatenate([ids, *rest])[order].astype(np.int64), own[order]
+
+    def _sound(self, parts: pa.Array, b: np.ndarray, part_b: np.ndarray) -> np.ndarray:
+        """Whether the tokens of side B have the bytes of each part."""
+        said, at = _bytes(parts)
+        size = np.diff(at)
+        sound = np.bincount(part_b, self.size_b[b], len(parts)) == size
+        given = np.frombuffer(b"".join(map(self.bytes_b.__getitem__, b[sound[part_b]].tolist())), np.uint8)
+        own = np.repeat(np.arange(len(parts)), size)
+        inside = sound[own]
+        sound[own[inside][given != said[inside]]] = False
+        return sound
+
     def align(self, texts: pa.Array) -> Aligned:
-        """Texts that are empty, or that a tokenizer doesn't give back byte by byte, have no tokens."""
-        said = texts.to_pylist()
-        none = np.zeros(0, np.uint32)
-        a, b = [none] * len(said), [none] * len(said)
-        for k, (text, ids) in enumerate(zip(said, self.pieces.encode(said, num_threads=1), strict=True)):
-            if text and b"".join(map(self.bytes_b.__getitem__, ids)) == b" " + text.encode():
-                a[k], b[k] = self.encode(" " + text), np.array(ids, np.uint32)
-        text_a, text_b = (np.repeat(np.arange(len(said)), [len(x) for x in side]) for side in (a, b))
-        a, b = (np.concatenate([none, *side]).astype(np.int64) for side in (a, b))
+        """Texts that are empty, or that a tokenizer doesn't give back byte by byte, have no parts."""
+        parts, part, cut = text_parts(texts)
+        pieces = self.pieces.encode([p[1:] for p in parts.to_pylist()], num_threads=1)
+        part_b = np.repeat(np.arange(len(parts)), [len(ids) for ids in pieces])
+        b = np.fromiter(chain.from_iterable(pieces), np.int64, len(part_b))
+        sound = self._sound(parts, b, part_b)
+        a, part_a = self._encode(parts)
+        a, part_a, b, part_b = a[sound[part_a]], part_a[sound[part_a]], b[sound[part_b]], part_b[sound[part_b]]
         end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         ends = np.intersect1d(end_a, end_b, assume_unique=True)
-        return Aligned(a, b, np.searchsorted(ends, end_a), np.searchsorted(ends, end_b), text_a, text_b)
+        x = Aligned(a, b, np.searchsorted(ends, end_a), np.searchsorted(ends, end_b), part_a, part_b, part, cut)
+        whole = x.per_text((~sound).astype(np.int64)) == 0
+        size = np.diff(cut)
+        return x._replace(part=part[np.repeat(whole, size)], cut=np.append(0, np.cumsum(size * whole)))
 
 
 def _tally(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,13 +227,13 @@ def _tally(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def links(x: Aligned) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(text number, pair, times) of what is linked in each group, in parts of bounded size.
+    """(part, pair, times) of what is linked in each group, by part and in portions of bounded size.
 
     A pair holds the first side's id above the second's 16 bits. Equal pairs of different groups are apart.
     """
     group, a, times_a = _tally(x.group_a, x.a)
     group_b, b, times_b = _tally(x.group_b, x.b)
-    text = x.text_a[np.searchsorted(x.group_a, group)]
+    part = x.part_a[np.searchsorted(x.group_a, group)]
     first = np.searchsorted(group_b, group)
     each = np.searchsorted(group_b, group, "right") - first
     total = np.cumsum(each)
@@ -157,7 +243,7 @@ def links(x: Aligned) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         n = each[start:stop]
         i = np.repeat(np.arange(start, min(stop, len(a))), n)
         j = np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n) + first[i]
-        yield text[i], (a[i] << 16) | b[j], times_a[i] * times_b[j]
+        yield part[i], (a[i] << 16) | b[j], times_a[i] * times_b[j]
         start = stop
 
 
@@ -166,14 +252,29 @@ def _names(mark: str) -> np.ndarray:
     return np.array([f"{i}{mark}" for i in range(1 << 16)], object)
 
 
-def group_texts(x: Aligned, n: int) -> list[str]:
-    """The groups of each of `n` texts, such as `7,8|9;5|6`: ids of one side, a bar, and those of the other."""
+def distinct_pairs(x: Aligned) -> np.ndarray:
+    """The pairs of all texts, each as often as there are texts that hold it linked."""
+    held = _distinct((x.texts() << 32) | x.part)
+    text, part = held >> 32, held & 0xFFFFFFFF
+    found = np.zeros(0, np.int64)
+    for own, pair, _ in links(x):
+        first = np.searchsorted(own, part)
+        each = np.searchsorted(own, part, "right") - first
+        at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat(first, each)
+        found = _distinct(np.append(found, (np.repeat(text, each) << 32) | pair[at]))
+    return found & 0xFFFFFFFF
+
+
+def group_texts(x: Aligned) -> list[str]:
+    """The groups of each text, such as `7,8|9;5|6`: ids of one side, a bar, and those of the other."""
     out = np.empty(len(x.a) + len(x.b), object)
     for ids, own, before, end in ((x.a, x.group_a, np.searchsorted(x.group_b, x.group_a), "|"), (x.b, x.group_b, np.searchsorted(x.group_a, x.group_b, "right"), ";")):
         last = np.append(own[1:] != own[:-1], True)[: len(ids)]
         out[np.arange(len(ids)) + before] = np.where(last, _names(end)[ids], _names(",")[ids])
-    cut = np.searchsorted(x.text_a, np.arange(n + 1)) + np.searchsorted(x.text_b, np.arange(n + 1))
-    return ["".join(out[i:j])[:-1] for i, j in zip(cut[:-1], cut[1:], strict=True)]
+    parts = np.arange(max(x.part_a.max(initial=-1), x.part.max(initial=-1)) + 2)
+    cut = np.searchsorted(x.part_a, parts) + np.searchsorted(x.part_b, parts)
+    said = np.array(["".join(out[i:j]) for i, j in pairwise(cut)] or [""], object)[x.part]
+    return ["".join(said[i:j])[:-1] for i, j in pairwise(x.cut)]
 
 
 class _Files(NamedTuple):
@@ -196,11 +297,8 @@ def _pairs_of_tasks(docs: DataFrame, text: str, files) -> DataFrame:
         aligner, held = Aligner(*files.value), []
         for part in parts:
             texts = strings(part.column(0))
-            for i, j in slices(texts):
-                own = np.zeros(0, np.int64)
-                for k, pair, _ in links(aligner.align(texts.slice(i, j - i))):
-                    own = np.union1d(own, (k << 32) | pair)
-                held.append(np.unique(own & 0xFFFFFFFF, return_counts=True))
+            for i, j in slices(texts, SLICE_BYTES):
+                held.append(np.unique(distinct_pairs(aligner.align(texts.slice(i, j - i))), return_counts=True))
                 if sum(len(p) for p, _ in held) > HELD_PAIRS:
                     held = [merged(held)]
                     if len(held[0][0]) > HELD_PAIRS // 2:
@@ -292,25 +390,26 @@ def aligned(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", text: str
         def look(part: pa.RecordBatch, texts: pa.Array) -> dict:
             nonlocal aligner
             aligner = aligner or Aligner(*files.value)
-            x, n = aligner.align(texts), len(texts)
-            best, total, n_links = (np.zeros(n, np.int64) for _ in range(3))
+            x = aligner.align(texts)
+            parts = int(max(x.part_a.max(initial=-1), x.part.max(initial=-1))) + 1
+            best, total, n_links = (np.zeros(parts, np.int64) for _ in range(3))
             for own, pair, times in links(x):
                 count, is_best = sent.value.find(pair)
                 np.add.at(best, own, times * is_best)
                 np.add.at(total, own, times * count)
                 np.add.at(n_links, own, times)
-            sums = {"n_best": best + part.column(2).to_numpy(), "count_sum": total + part.column(3).to_numpy()}
+            sums = {"n_best": x.per_text(best) + part.column(2).to_numpy(), "count_sum": x.per_text(total) + part.column(3).to_numpy()}
             if not last:
                 return {"key": part.column(0), "text": texts} | sums
             ends = np.append(x.group_a[1:] != x.group_a[:-1], True)[: len(x.a)]
-            counts = {"n_a": x.text_a, "n_b": x.text_b, "n_groups": x.text_a[ends]}
-            counts = {name: np.bincount(own, minlength=n) for name, own in counts.items()} | {"n_links": n_links}
-            return {"key": part.column(0)} | counts | sums | {"groups": group_texts(x, n)}
+            counts = {"n_a": x.part_a, "n_b": x.part_b, "n_groups": x.part_a[ends]}
+            counts = {name: x.per_text(np.bincount(own, minlength=parts)) for name, own in counts.items()}
+            return {"key": part.column(0)} | counts | {"n_links": x.per_text(n_links)} | sums | {"groups": group_texts(x)}
 
         kind = rows.schema["key"].dataType.simpleString()
         if last:
-            return map_texts(rows, "text", look, f"key {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
-        return map_texts(rows, "text", look, f"key {kind}, text string, n_best long, count_sum long")
+            return map_texts(rows, "text", look, f"key {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string", SLICE_BYTES)
+        return map_texts(rows, "text", look, f"key {kind}, text string, n_best long, count_sum long", SLICE_BYTES)
 
     zero = F.lit(0).cast("long")
     rows, ranges = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), zero.alias("n_best"), zero.alias("count_sum")), _ranges(distinct)

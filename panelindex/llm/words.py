@@ -123,8 +123,8 @@ def runs(value: np.ndarray, length: int) -> np.ndarray:
     return mixed(out)
 
 
-def map_texts(df: DataFrame, text: str, function: Callable, schema: str) -> DataFrame:
-    """Apply `function(rows, texts)` to slices of `df` of bounded size, within its partitions.
+def map_texts(df: DataFrame, text: str, function: Callable, schema: str, most: int = SLICE_BYTES) -> DataFrame:
+    """Apply `function(rows, texts)` to slices of `df` of about `most` bytes of text, within its partitions.
 
     `rows` is a record batch with all columns, `texts` its text column without nulls; the function
     returns a dict of columns for `schema`, or None.
@@ -133,7 +133,7 @@ def map_texts(df: DataFrame, text: str, function: Callable, schema: str) -> Data
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             texts = strings(part.column(text))
-            for i, j in slices(texts):
+            for i, j in slices(texts, most):
                 out = function(part.slice(i, j - i), texts.slice(i, j - i))
                 if out is not None:
                     yield pa.RecordBatch.from_pydict(out)
