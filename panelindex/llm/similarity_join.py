@@ -13,9 +13,9 @@ treats small and large sets differently:
 Equal sets are one class from the start, so copies cost nothing. A list of many similar sets would
 give a number of pairs that grows with its square. Therefore two rounds: first all pairs of the short lists
 are compared, and each set of a long list only with a few others of about its size that it meets most often;
-then tasks get tiles of the long lists that still hold several components, and compare the sets of the
-smaller ones with all others there. A tile gives only links that connect something, so no row is made for a
-pair. Every pair that isn't compared is connected already or can't be similar, so the components are exact.
+then the long lists that still hold several components are put together where they share one. Tasks get tiles
+of these clusters, and compare the sets of the smaller components with all others there. A tile gives
+only links that connect something, so no row is made for a pair. Every pair that isn't compared is connected already or can't be similar, so the components are exact.
 """
 
 from __future__ import annotations
@@ -43,7 +43,9 @@ NEIGHBOURS = 8
 RANGE_SETS = 4096
 #: So many ranges a list at most, as each of its sets is compared with their bounds.
 MOST_RANGES = 256
-#: A tile of a long list weighs about so much at most on each side, where a set weighs its size and SET_WEIGHT.
+#: Clusters of more sets aren't put together: their lists are searched one by one.
+CLUSTER_SETS = 10_000
+#: A tile of a cluster weighs about so much at most on each side, where a set weighs its size and SET_WEIGHT.
 TILE_WEIGHT = 3_000_000
 SET_WEIGHT = 1000
 #: What comparing two sets costs, in filed keys.
@@ -258,12 +260,26 @@ def _links(docs: DataFrame, key: str, text: str, pairs: DataFrame, least: DataFr
     return both.where(9 * F.size(F.array_intersect("x", "y")) >= 4 * (F.col("x_size") + F.col("y_size"))).select("a", "b")
 
 
+def in_clusters(members: DataFrame) -> DataFrame:
+    """`members` (key, class, n, root) of lists with several components, under one key where lists share a component.
+
+    A set of many lists is then in one cluster. Lists whose cluster has more than CLUSTER_SETS sets keep their keys.
+    """
+    several = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    own = stored(members.join(several.select("key", "low"), "key"), "open")
+    of_root = components(own.select(F.col("root").alias("a"), F.col("low").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("cluster"))
+    own = own.join(of_root, "root")
+    small = own.select("cluster", "class").distinct().groupBy("cluster").count().where(F.col("count") <= CLUSTER_SETS)
+    own = own.join(small.select("cluster", F.col("cluster").alias("small")), "cluster", "left")
+    return own.select(F.coalesce("small", "key").alias("key"), "class", "n", "root").distinct()
+
+
 def in_tiles(members: DataFrame) -> DataFrame:
-    """The sets of lists with several components, dealt to tiles in which each pair that matters meets.
+    """The sets of clusters with several components, dealt to tiles in which each pair that matters meets.
 
-    `members` (key, class, n, root) are the sets of each list. All but those of a list's largest component
-    search for links: each of them is in one tile with each other set of the list, on the sides `search`
-    and `home`. Lists of one component need no search and aren't returned.
+    `members` (key, class, n, root) are the sets of each cluster. All but those of its largest component
+    search for links: each of them is in one tile with each other set of the cluster, on the sides `search`
+    and `home`. Clusters of one component need no search and aren't returned.
     """
     weight = F.sum(F.col("n") + SET_WEIGHT)
     parts = members.groupBy("key", "root").agg(F.count("*").alias("sets"), weight.alias("weight"))
@@ -313,7 +329,7 @@ def connecting_links(root: np.ndarray, home: np.ndarray, search: np.ndarray, at:
 
 
 def _connecting(docs: DataFrame, key: str, text: str, members: DataFrame, least: DataFrame) -> DataFrame:
-    """Links (a, b) that join the components which meet in the lists of `members`, wherever similar sets do."""
+    """Links (a, b) that join the components that meet in the lists of `members`, wherever similar sets do."""
 
     def compare(rows: pa.Table) -> pa.Table:
         root, home, search, kind = (rows.column(c).to_numpy() for c in ("root", "home", "search", "class"))
@@ -323,7 +339,7 @@ def _connecting(docs: DataFrame, key: str, text: str, members: DataFrame, least:
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": kind[ends[:, 0]], "b": kind[ends[:, 1]]})
 
-    tiles = stored(in_tiles(members), "tiles")
+    tiles = stored(in_tiles(stored(in_clusters(members), "clusters")), "tiles")
     sets = _sets_of(docs, key, text, stored(tiles.select("class").distinct().join(least, "class"), "compared"), True)
     return tiles.join(sets.select("class", "values"), "class").groupBy("key", "tile").applyInArrow(compare, "a long, b long")
 

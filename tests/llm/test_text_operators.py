@@ -92,6 +92,15 @@ def test_sets_that_may_link_meet_in_a_tile(spark, monkeypatch):
     assert len({r["tile"] for r in rows}) == 10
 
 
+def test_lists_that_share_a_component_make_a_cluster(spark, monkeypatch):
+    members = [(1, 10, 5, 10), (1, 11, 5, 11), (2, 11, 5, 11), (2, 12, 5, 12), (3, 13, 5, 13), (3, 14, 5, 14), (4, 10, 5, 10), (4, 15, 5, 10)]
+    frame = spark.createDataFrame(members, "key long, class long, n int, root long")
+    found = lambda: sorted((r["key"], r["class"]) for r in similarity_join.in_clusters(frame).collect())
+    assert found() == [(10, 10), (10, 11), (10, 12), (13, 13), (13, 14)]
+    monkeypatch.setattr(similarity_join, "CLUSTER_SETS", 2)
+    assert found() == [(1, 10), (1, 11), (2, 11), (2, 12), (13, 13), (13, 14)]
+
+
 def test_long_lists_are_split_with_the_sets_before(spark, docs, monkeypatch):
     whole = sorted(map(tuple, similarity_join.similar_groups(docs).select("doc_id", "component_id").collect()), key=str)
     monkeypatch.setattr(similarity_join, "RANGE_SETS", 50)
