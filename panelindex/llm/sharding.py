@@ -1,11 +1,11 @@
 """Placing rows in shards with a hierarchical weighted hash tree.
 
-Shards sit in racks, racks in regions. Every shard draws a number for each key, exponentially
-distributed with the shard's weight as its rate. The draw of a rack is the least of its shards', that
-of a region the least of its racks'. So a subtree wins in proportion to its total weight, and going
-down from the winning region to its winning rack and shard needs no table of keys. A shard's draws
-depend on nothing else: when weights change, keys move only into subtrees that gained weight and out
-of those that lost it, and a new shard takes keys only into itself.
+Shards sit in racks, racks in regions. A key goes down from the root: each region draws a number for it,
+exponentially distributed with the region's weight (that of all its shards) as its rate, and the least draw wins; then the
+racks of that region draw, and then the shards of that rack. So each subtree gets keys in proportion to its
+weight. A subtree's draw depends on the key, its own number and its weight alone: when a weight changes, keys move
+only into or out of the subtrees that hold it. So a new shard takes keys only into itself if it opens a region of
+its own; in a rack with others, the whole rack gains.
 """
 
 from __future__ import annotations
@@ -35,22 +35,43 @@ def even_tree(shards: int, per_rack: int = 4, racks_per_region: int = 3) -> list
     return [Shard(n, n // per_rack, n // (per_rack * racks_per_region)) for n in range(shards)]
 
 
-def placed(key: Column, tree: Iterable[Shard]) -> Column:
-    """Where a key belongs: a struct of draw, shard, rack and region.
+def _drawn(key: Column, level: str, weights: dict[int, float]) -> Column:
+    """The number of the subtree that wins the key, in proportion to the weights."""
 
-    Shards without a positive weight get nothing. All rows with a null key belong together.
+    def draw(number: int, weight: float) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), F.lit(number)), 11).cast("double") + 0.5) / float(1 << 53)
+        return F.struct((-F.log(uniform) / F.lit(weight)).alias("draw"), F.lit(number).alias("number"))
+
+    return F.array_min(F.array(*[draw(n, w) for n, w in weights.items()]))["number"]
+
+
+def placed(rows: DataFrame, key: str, tree: Iterable[Shard], name: str = "shard") -> DataFrame:
+    """`rows` with the number of the shard that each key belongs to, in a column `name`.
+
+    Numbers of racks and shards are unique in the whole tree. Shards without a positive weight get nothing. All
+    rows with a null key belong together. A column called `name` is replaced.
     """
-    regions: dict[int, dict[int, list[Column]]] = {}
+    regions: dict[int, dict[int, dict[int, float]]] = {}
     for s in tree:
         if s.weight > 0:
-            uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(s.number)), 11).cast("double") + 0.5) / float(1 << 53)
-            draw = (-F.log(uniform) / F.lit(float(s.weight))).alias("draw")
-            leaf = F.struct(draw, F.lit(s.number).alias("shard"), F.lit(s.rack).alias("rack"), F.lit(s.region).alias("region"))
-            regions.setdefault(s.region, {}).setdefault(s.rack, []).append(leaf)
+            regions.setdefault(s.region, {}).setdefault(s.rack, {})[s.number] = float(s.weight)
     if not regions:
         raise ValueError("no shard has a positive weight")
-    best = lambda draws: F.array_min(F.array(*draws))
-    return best([best([best(shards) for shards in racks.values()]) for racks in regions.values()])
+    racks = {rack: shards for own in regions.values() for rack, shards in own.items()}
+
+    def within(place: Column, choices: dict[int, Column]) -> Column:
+        """The choice of the subtree at `place`; only this one is evaluated."""
+        (first, chosen), *others = choices.items()
+        out = F.when(place == first, chosen)
+        for number, choice in others:
+            out = out.when(place == number, choice)
+        return out
+
+    total = lambda shards: sum(shards.values())
+    k = F.col(f"`{key}`")
+    out = rows.withColumn(name, _drawn(k, "region", {r: sum(map(total, own.values())) for r, own in regions.items()}))
+    out = out.withColumn(name, within(F.col(name), {r: _drawn(k, "rack", {n: total(x) for n, x in own.items()}) for r, own in regions.items()}))
+    return out.withColumn(name, within(F.col(name), {n: _drawn(k, "shard", shards) for n, shards in racks.items()}))
 
 
 def numbered(rows: DataFrame, shard: str, name: str = "slot") -> DataFrame:
@@ -79,7 +100,6 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
-        placed(F.col("doc_id"), even_tree(SHARDS))["shard"].alias("shard"),
-        placed(F.col("doc_id"), even_tree(SHARDS + 1))["shard"].alias("grown_shard"),
     )
+    rows = placed(placed(rows, "doc_id", even_tree(SHARDS)), "doc_id", even_tree(SHARDS + 1), "grown_shard")
     return numbered(rows, "shard").select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

@@ -6,6 +6,9 @@ scan (Ruzzo and Tompa) finds all maximal segments of a text. Chance gives long t
 too: by extreme-value statistics a segment of score S in n words has evidence lambda S - ln(K n),
 where lambda and K follow from clean texts. A text's evidence is the sum over its significant
 segments, and a logistic curve makes it a probability.
+
+How strong the prior is, and how sure a word's log-odds must be, is chosen by cross-validation among the
+texts that the model learns from.
 """
 
 from __future__ import annotations
@@ -18,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelindex.llm.labelled import fold, labelled_sample, logistic
-from panelindex.llm.stored import read_table
+from panelindex.llm.stored import read_table, stored
 from panelindex.llm.words import ALPHANUMERIC, filter_texts, map_texts, words
 
-PRIOR_WORDS = 100_000.0
-#: Standard errors by which a word's log-odds must differ from zero to count.
-SIGNIFICANT = 2.5
+#: The choices for the prior's weight in words, and for the standard errors by which a word's log-odds must differ from zero.
+CHOICES = [(prior, sure) for prior in (10_000.0, 100_000.0) for sure in (2.0, 2.5, 3.0)]
+FOLDS = 3
 WORD_COST = 0.1
 TOXIC = 0.7
 _FILTER = 1 << 20
@@ -44,20 +47,22 @@ def segments(place: np.ndarray, weight: np.ndarray, cost: float) -> list[tuple[i
     Ties go to the shorter segment.
     """
     found: list[tuple[float, float, int, int]] = []  # total before, total after, first, last
+    lower: list[int] = []  # of each, the closest earlier one with a lower total before, or -1
     total, at = 0.0, 0
     for p, w in zip(place.tolist(), weight.tolist(), strict=True):
         total -= cost * (p - at)
-        own = (total, total + w, p, p)
+        own, k = (total, total + w, p, p), len(found) - 1
         total, at = total + w, p + 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][0] >= own[0]:
-                k -= 1
+                k = lower[k]
             if k < 0 or found[k][1] >= own[1]:
                 found.append(own)
+                lower.append(k)
                 break
-            own = (found[k][0], own[1], found[k][2], own[3])
-            del found[k:]
+            own, before = (found[k][0], own[1], found[k][2], own[3]), lower[k]
+            del found[k:], lower[k:]
+            k = before
     return [(first, last, after - before) for before, after, first, last in found]
 
 
@@ -74,8 +79,34 @@ def _segments_of(texts: pa.Array, word: np.ndarray, weight: np.ndarray):
     return found, [segments(at[a:b] - first, weight[known[a:b]], WORD_COST) if b > a else [] for a, b, first in zip(cut[:-1], cut[1:], found.first, strict=False)]
 
 
-def _word_weights(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Words with significant positive log-odds, their weights, and lambda."""
+class _Words(NamedTuple):
+    """What the toxic and clean texts of a sample use, each word once a text."""
+
+    word: np.ndarray  # sorted hashes
+    toxic: np.ndarray
+    clean: np.ndarray
+    all_toxic: int
+    all_clean: int
+
+    def weights(self, prior_words: float, sure: float) -> tuple[np.ndarray, np.ndarray, float]:
+        """Words with significant positive log-odds, their weights, and lambda."""
+        often = self.toxic >= 3
+        word, toxic, clean = self.word[often], self.toxic[often], self.clean[often]
+        prior = prior_words * (toxic + clean) / (self.all_toxic + self.all_clean) if len(word) else toxic
+        odds = lambda x, total: np.log((x + prior) / (total + prior_words - x - prior))
+        weight = odds(toxic, self.all_toxic) - odds(clean, self.all_clean)
+        own = (weight > 2 * WORD_COST) & (weight > sure * np.sqrt(1 / (toxic + prior) + 1 / (clean + prior)))
+        word, weight, share = word[own], weight[own] - WORD_COST, (clean[own] + 0.5) / max(self.all_clean, 1)
+        low, high = 1e-6, 50.0
+        for _ in range(80):  # the rate at which the mean of exp(rate * score) is 1 over clean words
+            rate = (low + high) / 2
+            mean = (share * np.exp(np.minimum(rate * weight, 500))).sum() + max(0.0, 1 - share.sum()) * np.exp(-rate * WORD_COST)
+            low, high = (rate, high) if mean < 1 else (low, rate)
+        return word, weight, low
+
+
+def _word_uses(sample: DataFrame) -> list[_Words]:
+    """The uses in all folds but each one, and at last in all of them."""
 
     def count(rows: pa.RecordBatch, texts: pa.Array) -> dict:
         found = words(texts, ALPHANUMERIC)
@@ -83,30 +114,26 @@ def _word_weights(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
         order = np.lexsort((found.value, owner))
         owner, own = owner[order], found.value[order]
         new = np.append(True, (own[1:] != own[:-1]) | (owner[1:] != owner[:-1]))[: len(own)]
-        toxic = rows.column("label").to_numpy(zero_copy_only=False)[owner[new]] > 0
+        label, fold = (rows.column(c).to_numpy(zero_copy_only=False)[owner[new]] for c in ("label", "fold"))
         value, at = np.unique(own[new], return_inverse=True)
-        n = np.bincount(at, toxic, len(value))
-        return {"word": value.view(np.int64), "toxic": n.astype(np.int64), "uses": np.bincount(at, minlength=len(value))}
-
-    uses = map_texts(sample, "text", count, "word long, toxic long, uses long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
-    sums = uses.agg(F.sum("toxic"), F.sum("uses")).first()
-    n_toxic, n = sums[0] or 0, sums[1] or 0
-    often = uses.where("toxic >= 3").toPandas()
-    toxic, clean = often["toxic"].to_numpy(float), (often["uses"] - often["toxic"]).to_numpy(float)
-    prior = PRIOR_WORDS * (toxic + clean) / max(n, 1)
-    odds = lambda x, total: np.log((x + prior) / (total + PRIOR_WORDS - x - prior))
-    weight = odds(toxic, n_toxic) - odds(clean, n - n_toxic)
-    sure = weight / np.sqrt(1 / (toxic + prior) + 1 / (clean + prior)) > SIGNIFICANT
-    sure &= weight > 2 * WORD_COST
-    word, weight, clean = often["word"].to_numpy(np.int64).view(np.uint64)[sure], weight[sure] - WORD_COST, clean[sure]
+        at = at * FOLDS + fold
+        n = {"toxic": np.bincount(at, label > 0, FOLDS * len(value)), "uses": np.bincount(at, minlength=FOLDS * len(value))}
+        return {"word": value.view(np.int64)} | {f"{c}{k}": x[k::FOLDS].astype(np.int64) for c, x in n.items() for k in range(FOLDS)}
+
+    names = [f"{c}{k}" for c in ("toxic", "uses") for k in range(FOLDS)]
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]
+    uses = stored(map_texts(sample, "text", count, "word long, " + ", ".join(f"{c} long" for c in names)).groupBy("word").agg(*sums), "word-uses")
+    total = uses.agg(*sums).first()
+    often = uses.where(" + ".join(names[:FOLDS]) + " >= 3").toPandas()
+    word = often["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(word)
-    word, weight, share = word[order], weight[order], (clean[order] + 0.5) / max(n - n_toxic, 1)
-    low, high = 1e-6, 50.0
-    for _ in range(80):  # the rate at which the mean of exp(rate * score) is 1 over clean words
-        rate = (low + high) / 2
-        mean = (share * np.exp(np.minimum(rate * weight, 500))).sum() + max(0.0, 1 - share.sum()) * np.exp(-rate * WORD_COST)
-        low, high = (rate, high) if mean < 1 else (low, rate)
-    return word, weight, low
+    out = []
+    for left_out in range(FOLDS + 1):
+        within = lambda c: [f"{c}{k}" for k in range(FOLDS) if k != left_out]
+        toxic, uses_ = (often[within(c)].sum(axis=1).to_numpy(float)[order] for c in ("toxic", "uses"))
+        all_toxic, all_uses = (sum(total[c] for c in within(name)) for name in ("toxic", "uses"))
+        out.append(_Words(word[order], toxic, uses_ - toxic, all_toxic, all_uses - all_toxic))
+    return out
 
 
 def _evidence(scores: np.ndarray, n_words: int, rate: float, size: float) -> float:
@@ -117,22 +144,44 @@ def _shape(evidence: np.ndarray) -> np.ndarray:
     return np.column_stack([evidence > 0, np.log1p(evidence)]).astype(float)
 
 
+def _calibrated(label: np.ndarray, n_words: np.ndarray, scores: list, rate: np.ndarray) -> tuple[float, np.ndarray, float]:
+    """K, the curve, and its mean log-loss on texts with these segments' scores and rates."""
+    clean = (label == 0) & (n_words > 0)
+    top = np.array([max(x, default=0.0) for x in scores])[clean]
+    # Gumbel: the mean of lambda S - ln n is ln K plus Euler's constant
+    size = float(np.exp((rate[clean] * top - np.log(n_words[clean])).mean() - np.euler_gamma)) if clean.any() else 1.0
+    shape = _shape(np.array([_evidence(np.array(s), n, r, size) for s, n, r in zip(scores, n_words, rate, strict=True)]))
+    curve = logistic(shape, label)
+    logit = np.clip(np.column_stack([shape, np.ones(len(shape))]) @ curve, -30, 30)
+    return size, curve, float(np.log1p(np.exp(np.where(label > 0, -logit, logit))).mean())
+
+
 def fit(sample: DataFrame) -> Toxicity:
     """Learn from (text, label), label 1 for toxic. Without texts of both kinds every score is alike."""
-    word, weight, rate = _word_weights(sample)
-
-    def best(rows: pa.RecordBatch, texts: pa.Array) -> dict:
-        found, own = _segments_of(texts, word, weight)
-        scores = pa.array([[s for _, _, s in x] for x in own], pa.list_(pa.float64()))
-        return {"label": rows.column("label"), "n": np.diff(found.first), "scores": scores}
+    sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
+    uses = _word_uses(sample)
+    # per choice the weights without each fold, and last those from all texts
+    weights = [[own.weights(*choice) for own in uses] for choice in CHOICES]
 
-    seen = map_texts(sample, "text", best, "label int, n long, scores array<double>").toPandas()
-    clean = seen[(seen["label"] == 0) & (seen["n"] > 0)]
-    top = np.array([max(x, default=0.0) for x in clean["scores"]])
-    # Gumbel: the mean of lambda S - ln n is ln K plus Euler's constant
-    size = float(np.exp((rate * top - np.log(clean["n"].to_numpy(float))).mean() - np.euler_gamma)) if len(clean) else 1.0
-    evidence = np.array([_evidence(np.array(s), n, rate, size) for s, n in zip(seen["scores"], seen["n"], strict=True)])
-    curve = logistic(_shape(evidence), seen["label"].to_numpy(float)) if len(seen) else np.zeros(3)
+    def score(rows: pa.RecordBatch, texts: pa.Array) -> dict:
+        fold = rows.column("fold").to_numpy(zero_copy_only=False)
+        out = {"label": rows.column("label"), "fold": rows.column("fold")}
+        for c, models in enumerate(weights):
+            by_model = [_segments_of(texts, word, weight) for word, weight, _ in models]
+            out["n"] = np.diff(by_model[0][0].first)
+            scores = lambda model_of: pa.array([[s for _, _, s in by_model[m][1][k]] for k, m in enumerate(model_of)], pa.list_(pa.float64()))
+            out |= {f"apart{c}": scores(fold), f"whole{c}": scores(np.full(len(fold), FOLDS))}
+        return out
+
+    columns = ", ".join(f"apart{c} array<double>, whole{c} array<double>" for c in range(len(CHOICES)))
+    seen = map_texts(sample, "text", score, f"label int, fold int, n long, {columns}").toPandas()
+    if not len(seen):
+        return Toxicity(*weights[0][-1], 1.0, np.zeros(3))
+    label, n, fold = seen["label"].to_numpy(float), seen["n"].to_numpy(float), seen["fold"].to_numpy()
+    loss = [_calibrated(label, n, seen[f"apart{c}"], np.array([m[2] for m in models])[fold])[2] for c, models in enumerate(weights)]
+    best = int(np.argmin(loss))
+    word, weight, rate = weights[best][-1]
+    size, curve, _ = _calibrated(label, n, seen[f"whole{best}"], np.full(len(seen), rate))
     return Toxicity(word, weight, rate, size, curve)
 
 

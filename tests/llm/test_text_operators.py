@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -171,6 +172,14 @@ def test_segments_equal_brute_force():
         assert abs(max(s for *_, s in got) - max(score(a, b) for a in place for b in place if a <= b)) < 1e-9
 
 
+def test_segments_of_many_sparse_words_take_linear_time():
+    place = np.arange(100_000) * 50
+    begin = time.process_time()
+    assert len(toxicity.segments(place, np.ones(len(place)), 0.1)) == len(place)
+    assert len(toxicity.segments(place // 50, np.tile([1.0, 0.5], 50_000), 0.1)) == 1
+    assert time.process_time() - begin < 2
+
+
 def test_quality_learns_from_a_part_of_the_text(spark):
     docs, labels = labelled(spark, "quality", lambda w: w[:60] + ["$$$"] * 20)
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("quality"))
@@ -199,16 +208,28 @@ def test_only_terms_of_the_band_reach_the_driver(spark, monkeypatch):
     assert sum(map(len, sent)) == 1
 
 
-def test_shards_follow_weights_and_grow_only_into_the_new_one(spark):
+def test_shards_follow_weights_and_grow_only_into_their_subtree(spark):
     tree = [sharding.Shard(0, 0, 0, 1.0), sharding.Shard(1, 0, 0, 2.0), sharding.Shard(2, 1, 0, 0.0), sharding.Shard(3, 2, 1, 3.0)]
-    rows = spark.range(30_000).select("id", *[sharding.placed(F.col("id"), t)["shard"].alias(n) for n, t in (("own", tree), ("old", sharding.even_tree(7)), ("new", sharding.even_tree(8)))])
+    rows = spark.range(30_000)
+    for name, own in (("own", tree), ("old", sharding.even_tree(7)), ("new", sharding.even_tree(8)), ("last", sharding.even_tree(12)), ("region", sharding.even_tree(13))):
+        rows = sharding.placed(rows, "id", own, name)
     share = {r["own"]: r["count"] / 30_000 for r in rows.groupBy("own").count().collect()}
     assert share.keys() == {0, 1, 3} and all(abs(share[s.number] - s.weight / 6) < 0.02 for s in tree if s.weight)
-    assert {r["new"] for r in rows.where("old <> new").select("new").distinct().collect()} == {7}
+    assert {r["new"] for r in rows.where("old <> new and floor(old / 4) = 0").select("new").distinct().collect()} == {4, 5, 6, 7}
+    assert {r["new"] for r in rows.where("old <> new and floor(old / 4) = 1").select("new").distinct().collect()} == {7}
+    assert {r["region"] for r in rows.where("last <> region").select("region").distinct().collect()} == {12}
     slots = sharding.numbered(rows.unionByName(rows.limit(5)), "own").groupBy("own").agg(F.count("*"), F.countDistinct("slot"), F.max("slot") + 1)
     assert all(r[1] == r[2] == r[3] for r in slots.collect())
 
 
+def test_a_changed_weight_moves_keys_only_across_its_subtrees(spark):
+    before = [sharding.Shard(n, n // 2, n // 4) for n in range(12)]
+    after = [s._replace(weight=3.0) if s.rack == 2 else s for s in before]
+    rows = sharding.placed(sharding.placed(spark.range(20_000), "id", before, "a"), "id", after, "b")
+    moved = [(r["a"], r["b"]) for r in rows.where("a <> b").select("a", "b").distinct().collect()]
+    assert moved and all(b // 2 == 2 and a // 2 != 2 or b // 4 == 1 and a // 4 != 1 for a, b in moved)
+
+
 def test_packing_is_a_round_trip_without_padding(spark, docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     odd = [(60, "x" + " " * 2_000_000 + "y"), (61, "\n" * 2_000_000), (62, "a <|endoftext|> b")]
