@@ -10,7 +10,6 @@ larger benchmark is searched for block after block, with the findings so far in
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,33 +29,35 @@ _FILTER = 1 << 20
 
 
 class Windows:
-    """The windows of a block of benchmark items, by the hash of their words."""
+    """The windows of a block of benchmark items: sorted hashes, and the words themselves to verify a hit."""
 
     def __init__(self, items: list[tuple[str | None, str]]):
-        self.items: dict[int, dict[bytes, set[str | None]]] = defaultdict(lambda: defaultdict(set))
-        of_length = defaultdict(set)
         found = words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
-        for k, (name, _) in enumerate(items):
-            first, end = found.first[k], found.first[k + 1]
-            length = min(WINDOW, end - first)
-            for n, value in enumerate(runs(found.value[first:end], length) if length else []):
-                self.items[int(value)][joined(found, first + n, length)].add(name)
-                of_length[int(length)].add(int(value))
-        self.items = {value: dict(texts) for value, texts in self.items.items()}
-        self.lengths = {n: np.array(sorted(values), np.uint64) for n, values in of_length.items()}
+        count = np.diff(found.first)
+        self.names = [name for name, _ in items]
+        self.item = np.repeat(np.arange(len(items), dtype=np.int32), count)  # of each word
+        self.words = Words(found.data, found.start.astype(np.int32), found.end.astype(np.int32), found.value[:0], found.first)
+        self.lengths: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # hashes, and the first word of each window
+        for length in np.unique(np.minimum(count[count > 0], WINDOW)).tolist():
+            left = found.first[1:][self.item] - np.arange(len(self.item))  # words of the item from each one on
+            first = np.flatnonzero((np.minimum(count, WINDOW)[self.item] == length) & (left >= length)).astype(np.int32)
+            value = runs(found.value, length)[first]
+            order = np.argsort(value)
+            self.lengths[length] = value[order], first[order]
 
     def hits(self, found: Words) -> Iterator[tuple[int, int, set[str | None]]]:
         """(first word, length, names of the items) of every window that occurs within a text."""
-        for length, known in self.lengths.items():
+        for length, (known, first) in self.lengths.items():
             maybe = np.zeros(_FILTER, bool)
             maybe[known & np.uint64(_FILTER - 1)] = True
             value = runs(found.value, length)
             at = np.flatnonzero(maybe[value & np.uint64(_FILTER - 1)])
-            at = at[np.isin(value[at], known)]
             at = at[at + length <= found.first[np.searchsorted(found.first, at, "right")]]
-            for k in at.tolist():
-                if names := self.items[int(value[k])].get(joined(found, k, length)):
-                    yield k, length, names
+            begin, end = (np.searchsorted(known, value[at], side) for side in ("left", "right"))
+            for k in np.flatnonzero(end > begin).tolist():
+                said = joined(found, at[k], length)
+                if names := {self.names[self.item[w]] for w in first[begin[k] : end[k]] if joined(self.words, w, length) == said}:
+                    yield int(at[k]), length, names
 
 
 def joined(found: Words, first: int, length: int) -> bytes:

@@ -11,6 +11,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -141,6 +142,21 @@ def test_benchmark_passages_are_found_and_removed(spark, docs):
     assert cut[50] == "Before () after" and cut[52] == " ".join(item[:12]) and cut[1] is None
 
 
+def test_benchmark_windows_equal_brute_force():
+    rnd = random.Random(11)
+    said = lambda n: [rnd.choice("abc") for _ in range(n)]
+    items = [(str(k), " ".join(said(n))) for k, n in enumerate([0, 1, 3, 3, 13, 14, 40, 40])] + [(None, "a b c a"), ("9", "a b c a")]
+    texts = [said(n) for n in (0, 2, 12, 13, 300, 60)] + [items[6][1].split()]
+    windows = [(name, own[k : k + 13]) for name, text in items for own in [text.split()] for k in range(max(1, len(own) - 12)) if own]
+    want = {(t, k, len(w), name) for t, text in enumerate(texts) for k in range(len(text)) for name, w in windows if text[k : k + len(w)] == w}
+    found = decontamination.words(pa.array([" ".join(t).upper() for t in texts]), decontamination.ALPHANUMERIC)
+    got = set()
+    for first, length, names in decontamination.Windows(items).hits(found):
+        text = int(np.searchsorted(found.first, first, "right")) - 1
+        got |= {(text, first - int(found.first[text]), length, name) for name in names}
+    assert got == want
+
+
 def labelled(spark, label, mark):
     rows = []
     for k in range(600):
