@@ -11,10 +11,12 @@ from panelindex.functions import aqi_band
 from panelindex.operators import merge
 from panelindex.operators import payloads as pay
 from panelindex.sources import landings as land
+from panelindex.sources.daytable import DayTable
 from panelindex.sources.dimensions import calendar_dimension, calendar_of_span, entity_dimension, resolve_entities
 from panelindex.sources.store import TableStore, new_run_dir
 from panelindex.spec import DATE, ENTITY, FACT_MEASURES, KEY
-from panelindex.tables import read_facts, read_table
+from panelindex.streaming.ingest import FACTS_SCHEMA
+from panelindex.tables import distinct_facts, read_facts, read_table
 
 HISTORY_START = "2024-01-01"
 HISTORY_END = "2026-08-31"
@@ -73,11 +75,13 @@ def merge_source_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reload_day(spark: SparkSession, base_dir: str, day: str = "2026-07-15") -> DataFrame:
     """Restate one file date: re-merge the latest copies of that day's files; other days unchanged."""
-    landings = read_table(spark, base_dir, "landings")
-    of_day = landings.where(land.file_date_of(F.col("file_name")) == F.to_date(F.lit(day)))
-    store = TableStore(spark, new_run_dir(spark, "facts"))
-    facts = store.replace("facts", merged_facts(spark, base_dir, of_day))
-    return facts.where(F.col(DATE) == F.to_date(F.lit(day)))
+    when = F.to_date(F.lit(day))
+    landings = read_table(spark, base_dir, "landings").where(land.file_date_of(F.col("file_name")) == when)
+    base = distinct_facts(read_table(spark, base_dir, "place_metrics").where(F.col(DATE) == when))
+    merged = merge.merge_source_columns(base, land.scan_daily_json(landings), read_table(spark, base_dir, "places"))
+    facts = DayTable(spark, f"{new_run_dir(spark, 'facts')}/facts", DATE, FACTS_SCHEMA)
+    facts.replace(merged, [day])
+    return facts.read([day])
 
 
 # ---------------------------------------------------------------- backfills

@@ -1,6 +1,6 @@
 """Composed runs over a warehouse folder: the daily refresh and the incremental rescore.
 
-A warehouse folder holds the fact table as a day store (one version per restated set of days) and
+A warehouse folder holds the fact table in partitions of a day, which are replaced one by one, and
 every derived table as a versioned table. Each analytics step reads the published score table, so
 its lineage starts at that file, and runs in its own guard: a failed step leaves its previous
 table in place and is reported in the run's status table.
@@ -19,7 +19,7 @@ from panelindex.operators.features import build_features
 from panelindex.operators.partitioning import spread_by
 from panelindex.plans.models import tiers_of
 from panelindex.sources import landings as land
-from panelindex.sources.daystore import DayStore
+from panelindex.sources.daytable import DayTable
 from panelindex.sources.dimensions import calendar_of_span
 from panelindex.sources.store import TableStore, new_run_dir, upsert_rows
 from panelindex.spec import DATE, ENTITY, FACT_MEASURES, FEED_COLUMNS, KEY
@@ -35,13 +35,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.facts = DayStore(spark, f"{self.root}/facts", DATE, FACTS_SCHEMA)
+        self.facts = DayTable(spark, f"{self.root}/facts", DATE, FACTS_SCHEMA)
         self.tables = TableStore(spark, f"{self.root}/tables")
 
     def seed_facts(self, facts: DataFrame) -> None:
-        """Load an existing fact panel (one row per key) as the first version of the fact table."""
-        if not self.facts.current_days():
-            self.facts.write_days(facts.select(*FACTS_SCHEMA.fieldNames()))
+        """Load an existing fact panel (one row per key) into the fact table, if there is none."""
+        if not self.facts.exists():
+            self.facts.replace(facts)
 
     def current_facts(self) -> DataFrame:
         return merge_ready(self.facts.read())
@@ -77,7 +77,7 @@ def merge_day(wh: Warehouse, landings: DataFrame, places: DataFrame, day: dt.dat
             status.append((f"merge:{feed}", "ok", None))
         except Exception as err:  # one failed feed must not stop the others
             status.append((f"merge:{feed}", "failed", f"{type(err).__name__}: {err}"))
-    base = wh.facts.read([day.isoformat()])
+    base = wh.facts.read([day])
     if good:
         winners = good[0]
         for w in good[1:]:
@@ -85,7 +85,7 @@ def merge_day(wh: Warehouse, landings: DataFrame, places: DataFrame, day: dt.dat
         merged = merge.apply_updates(base, merge.updates_by_key(winners))
     else:
         merged = base
-    wh.facts.write_days(merged.select(*FACTS_SCHEMA.fieldNames()))
+    wh.facts.replace(merged, [day])
     for w in good:
         w.unpersist()
 

@@ -3,13 +3,13 @@
 Landing records (file_name, landed_at, rec_pos, body) arrive as Parquet batches in a folder. The
 stream reads them with a declared schema and, per micro-batch:
 
-1. keeps, per touched file date, the latest landed copy of every file (`landed` day store);
+1. keeps, per touched file date, the latest landed copy of every file (table `landed`);
 2. restates the facts of exactly those dates: the base facts of the day merged with the winning
-   records of the day's current file copies (`facts` day store);
-3. sets aside the day's records that cannot be loaded, with the reason (`quarantine` day store).
+   records of the day's current file copies (table `facts`);
+3. sets aside the day's records that cannot be loaded, with the reason (table `quarantine`).
 
-Both writes are versioned by the batch id, so a batch replayed after a failure rewrites the same
-rows, and a copy landed again unchanged leaves the facts as they were. The checkpoint keeps the
+Each write replaces whole days, so a batch replayed after a failure writes the same rows again, a copy
+landed again unchanged leaves the facts as they were, and a day restated to no rows has none. The checkpoint keeps the
 source offsets, so a restarted stream resumes after the last committed batch. The result after
 all batches equals one merge of every landed file over the base facts.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelindex.operators.merge import FACT_COLUMNS, merge_source_columns
-from panelindex.sources.daystore import DayStore
+from panelindex.sources.daytable import DayTable
 from panelindex.sources.landings import LANDING_SCHEMA, file_date_of, latest_copies, parse_records, quarantine_landings
 from panelindex.spec import DATE
 
@@ -51,34 +51,25 @@ class IncrementalIngest:
         self.warehouse = warehouse.rstrip("/")
         self.base_facts = base_facts
         self.places = places
-        self.landed = DayStore(spark, f"{self.warehouse}/landed", "file_date", LANDED_SCHEMA)
-        self.facts = DayStore(spark, f"{self.warehouse}/facts", DATE, FACTS_SCHEMA)
-        self.quarantine = DayStore(spark, f"{self.warehouse}/quarantine", "file_date", QUARANTINE_SCHEMA)
+        self.landed = DayTable(spark, f"{self.warehouse}/landed", "file_date", LANDED_SCHEMA)
+        self.facts = DayTable(spark, f"{self.warehouse}/facts", DATE, FACTS_SCHEMA)
+        self.quarantine = DayTable(spark, f"{self.warehouse}/quarantine", "file_date", QUARANTINE_SCHEMA)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of landing records into the landed copies and the facts."""
-        number = batch_id + 1
         rows = batch.select(*[f.name for f in LANDING_SCHEMA.fields]).withColumn(
             "file_date", file_date_of(F.col("file_name"))
         )
         rows = rows.where(F.col("file_date").isNotNull())
-        days = sorted(str(r[0]) for r in rows.select("file_date").distinct().collect())
+        days = sorted(r[0] for r in rows.select("file_date").distinct().collect())
         if not days:
             return
-        if not self.landed.has_version(number):
-            combined = self.landed.read(days).unionByName(rows)
-            current = latest_copies(combined).select(*[f.name for f in LANDED_SCHEMA.fields])
-            self.landed.write_days(current, number)
-        if not self.facts.has_version(number):
-            copies = self.landed.read(days).drop("file_date")
-            day_set = [F.to_date(F.lit(d)) for d in days]
-            base = self.base_facts.where(F.col(DATE).isin(day_set))
-            merged = merge_source_columns(base, parse_records(copies), self.places)
-            self.facts.write_days(merged.select(*FACTS_SCHEMA.fieldNames()), number)
-        if not self.quarantine.has_version(number):
-            copies = self.landed.read(days).drop("file_date")
-            rejected = quarantine_landings(copies, self.places).withColumn("file_date", file_date_of(F.col("file_name")))
-            self.quarantine.write_days(rejected.select(*QUARANTINE_SCHEMA.fieldNames()), number)
+        self.landed.replace(latest_copies(self.landed.read(days).unionByName(rows)), days)
+        copies = self.landed.read(days).drop("file_date")
+        base = self.base_facts.where(F.col(DATE).isin(days))
+        self.facts.replace(merge_source_columns(base, parse_records(copies), self.places), days)
+        rejected = quarantine_landings(copies, self.places)
+        self.quarantine.replace(rejected.withColumn("file_date", file_date_of(F.col("file_name"))), days)
 
     def start(self, source_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
               available_now: bool = True):
@@ -93,13 +84,8 @@ class IncrementalIngest:
 
     def result(self) -> DataFrame:
         """Base facts with every restated day replaced by its current restated rows."""
-        restated = self.facts.read()
-        days = sorted(self.facts.current_days())
-        if not days:
-            return self.base_facts.select(*FACTS_SCHEMA.fieldNames())
-        day_set = [F.to_date(F.lit(d)) for d in days]
-        kept = self.base_facts.where(~F.col(DATE).isin(day_set)).select(*FACTS_SCHEMA.fieldNames())
-        return kept.unionByName(restated)
+        kept = self.base_facts.join(self.facts.days(), DATE, "left_anti")
+        return kept.select(*FACTS_SCHEMA.fieldNames()).unionByName(self.facts.read())
 
 
 def run_incremental_ingest(spark: SparkSession, source_dir: str, warehouse: str, base_facts: DataFrame,

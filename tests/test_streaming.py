@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from panelindex.operators.merge import merge_source_columns
-from panelindex.sources.landings import scan_daily_json
+from panelindex.plans.ingest import reload_day
+from panelindex.sources.daytable import DayTable
+from panelindex.sources.landings import LANDING_SCHEMA, scan_daily_json
 from panelindex.sources.store import new_run_dir
-from panelindex.streaming.ingest import IncrementalIngest
+from panelindex.streaming.ingest import FACTS_SCHEMA, IncrementalIngest
 from panelindex.tables import read_facts, read_table
 
 
@@ -41,3 +44,41 @@ def test_stream_restart_and_replay_equal_batch_merge(spark, odd_dir):
     job.start(source, checkpoint, 2).awaitTermination()
     assert _rows(job.result()) == _rows(expected.select(*job.result().columns))
     assert job.quarantine.read().count() > 0
+
+
+def test_a_day_restated_to_no_rows_is_empty(spark):
+    places = spark.createDataFrame([(1, "Here"), (2, "There")], "place_id long, name string")
+    none = spark.createDataFrame([], FACTS_SCHEMA)
+    job = IncrementalIngest(spark, new_run_dir(spark, "test-empty"), none, places)
+
+    def land(batch: int, day: str, hour: int, city: str) -> None:
+        body = f'{{"city": "{city}", "timestamp": "{day}T10:00:00", "congestion_index": 50.0}}'
+        row = (f"landing/a/traffic/{day}.json", dt.datetime(2026, 6, 3, hour), 0, body)
+        job.apply_batch(spark.createDataFrame([row], LANDING_SCHEMA), batch)
+
+    days = lambda frame, column: sorted(str(r[0]) for r in frame.select(column).collect())
+    land(0, "2026-06-01", 1, "Here")
+    land(1, "2026-06-02", 2, "Nowhere")
+    assert days(job.result(), "obs_date") == ["2026-06-01"] and days(job.quarantine.read(), "file_date") == ["2026-06-02"]
+    # both files are landed again: now the first names no place, and the second does
+    land(2, "2026-06-01", 3, "Nowhere")
+    land(3, "2026-06-02", 4, "There")
+    assert days(job.result(), "obs_date") == ["2026-06-02"] and days(job.quarantine.read(), "file_date") == ["2026-06-01"]
+
+
+def test_replacing_days_leaves_the_others(spark):
+    schema = spark.createDataFrame([], "n long, day date").schema
+    table = DayTable(spark, f"{new_run_dir(spark, 'test-days')}/t", "day", schema)
+    rows = spark.range(6).selectExpr("id as n", "date_add(date'2026-01-01', cast(id % 3 as int)) as day")
+    assert not table.exists() and table.read().count() == 0
+    table.replace(rows)
+    table.replace(table.read(["2026-01-02", "2026-01-03"]).where("n = 1"), ["2026-01-02", "2026-01-03", "2026-01-09"])
+    assert sorted(r["n"] for r in table.read().collect()) == [0, 1, 3]
+    assert table.days().count() == 4 and table.read(["2026-01-09"]).count() == 0
+
+
+def test_reloaded_day_equals_that_day_of_the_whole_merge(spark, odd_dir):
+    landings, places = read_table(spark, odd_dir, "landings"), read_table(spark, odd_dir, "places")
+    merged = merge_source_columns(read_facts(spark, odd_dir), scan_daily_json(landings), places).where("obs_date = date'2026-07-15'")
+    got = reload_day(spark, odd_dir, "2026-07-15")
+    assert _rows(got) == _rows(merged.select(*got.columns)) and got.count() > 0
