@@ -19,6 +19,28 @@ from panelindex.spec import COMPONENT_DISPLAY, DATE, DEFAULT_SPEC, ENTITY, KEY
 from panelindex.tables import place_names, read_facts, read_places
 
 SCORE_TABLE_COLUMNS = (ENTITY, DATE) + scoring.SCORE_COLUMNS
+EXPLAINED_COLUMNS = (
+    ENTITY,
+    DATE,
+    "name",
+    "total_stress_score",
+    "stress_label",
+    "biggest_driver",
+    "drivers",
+    "traffic_contribution",
+    "air_quality_contribution",
+    "weather_contribution",
+    "safety_contribution",
+    "cost_contribution",
+    "congestion_index",
+    "aqi_estimate",
+    "temp_c",
+    "weather_stress",
+    "crime_score",
+    "cost_index",
+    "traffic_trend",
+    "air_quality_trend",
+)
 
 
 def scored_panel(spark: SparkSession, base_dir: str, spec=DEFAULT_SPEC) -> DataFrame:
@@ -157,29 +179,7 @@ def explain_all(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = scored_panel(spark, base_dir)
     explained = scoring.explain_scores(scored)
     names = place_names(spark, base_dir)
-    cols = [
-        ENTITY,
-        DATE,
-        "name",
-        "total_stress_score",
-        "stress_label",
-        "biggest_driver",
-        "drivers",
-        "traffic_contribution",
-        "air_quality_contribution",
-        "weather_contribution",
-        "safety_contribution",
-        "cost_contribution",
-        "congestion_index",
-        "aqi_estimate",
-        "temp_c",
-        "weather_stress",
-        "crime_score",
-        "cost_index",
-        "traffic_trend",
-        "air_quality_trend",
-    ]
-    return explained.join(names, ENTITY, "inner").select(*cols)
+    return explained.join(names, ENTITY, "inner").select(*EXPLAINED_COLUMNS)
 
 
 def latest_drivers(spark: SparkSession, base_dir: str) -> DataFrame:

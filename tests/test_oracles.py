@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same_rows
-from panelindex.plans import ingest, ingest_sql, reports, reports_sql, scoring, scoring_sql
+from panelindex.plans import ingest, ingest_sql, reports, reports_sql, scoring, scoring_sql, trends, trends_sql
 
 CASES = {
     "latest_drivers": (scoring.latest_drivers, scoring_sql.LATEST_DRIVERS_SQL),
@@ -53,6 +53,10 @@ CASES = {
     "check_duplicates": (reports.check_duplicates, reports_sql.CHECK_DUPLICATES_SQL),
     "check_ranges": (reports.check_ranges, reports_sql.CHECK_RANGES_SQL),
     "check_constraints": (reports.check_constraints, reports_sql.CHECK_CONSTRAINTS_SQL),
+    "stress_episodes": (trends.stress_episodes, trends_sql.STRESS_EPISODES_SQL),
+    "weekly_movers": (trends.weekly_movers, trends_sql.WEEKLY_MOVERS_SQL),
+    "forecast_accuracy": (trends.forecast_accuracy, trends_sql.FORECAST_ACCURACY_SQL),
+    "place_timeline": (trends.place_timeline, trends_sql.PLACE_TIMELINE_SQL),
     "calendar_dimension": (ingest.calendar_dimension_query, ingest_sql.CALENDAR_DIMENSION_SQL),
 }
 
