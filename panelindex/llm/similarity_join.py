@@ -13,7 +13,8 @@ treats small and large sets differently:
 Equal sets are one class from the start, so copies cost nothing. A list of many similar sets would
 give a number of pairs that grows with its square. Therefore two rounds: first all pairs of the short lists
 are compared, and each set of a long list only with a few others of about its size that it meets most often;
-then the long lists that still hold several components are put together where they share one. Tasks get tiles
+then the long lists that still hold several components are searched for sets that have a possible partner in another
+one, by a few bits for each set. The lists of these are put together where they share a component. Tasks get tiles
 of these clusters, and compare the sets of the smaller components with all others there. A tile gives
 only links that connect something, so no row is made for a pair. Every pair that isn't compared is connected already or can't be similar, so the components are exact.
 """
@@ -50,6 +51,10 @@ TILE_WEIGHT = 3_000_000
 SET_WEIGHT = 1000
 #: What comparing two sets costs, in filed keys.
 COMPARE_COST = 40.0
+#: Bits of parity for each shingle, at least: where lists are searched for possible partners, and where pairs are compared.
+LIST_BITS, PAIR_BITS = 1, 2
+#: So many words of bits are compared at once.
+_WORDS_AT_ONCE = 4_000_000
 #: Bits of the filter that picks the texts to compare; its size doesn't depend on the input.
 FILTER_BITS = 1 << 25
 _COUNTED_AT_ONCE = 4_000_000
@@ -199,9 +204,9 @@ def _bits(ids: DataFrame) -> np.ndarray:
     return out
 
 
-def _parity(value: np.ndarray) -> np.ndarray:
-    """A bit for each of about four to eight times as many cells as values: whether it holds an odd number of them."""
-    cells = max(64, 4 << int(len(value)).bit_length() - 1)
+def _parity(value: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for each of `bits` to twice `bits` times as many cells as values: whether it holds an odd number of them."""
+    cells = max(64, bits << int(len(value)).bit_length())
     odd = np.bincount((value & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -213,16 +218,16 @@ def _least_difference(x: str, y: str):
     return F.aggregate(F.zip_with(a, b, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, k: n + k)
 
 
-def _sets_of(docs: DataFrame, key: str, text: str, classes: DataFrame, whole: bool) -> DataFrame:
+def _sets_of(docs: DataFrame, key: str, text: str, classes: DataFrame, bits: int | None = None) -> DataFrame:
     """(class, size, values) of the given classes (class, doc_id), from the texts that have these ids.
 
-    The values are the shingles if `whole`, else their parities. There may be rows of other classes.
+    The values are the shingles, or their parities with so many `bits` each. There may be rows of other classes.
     """
-    bits = docs.sparkSession.sparkContext.broadcast(_bits(classes))
+    chosen = docs.sparkSession.sparkContext.broadcast(_bits(classes))
 
     def pick(rows: pa.RecordBatch, texts: pa.Array) -> dict | None:
         place = np.mod(rows.column(0).to_numpy(zero_copy_only=False), FILTER_BITS)
-        wanted = np.flatnonzero((bits.value[place // 64] >> (place % 64).astype(np.uint64)) & np.uint64(1))
+        wanted = np.flatnonzero((chosen.value[place // 64] >> (place % 64).astype(np.uint64)) & np.uint64(1))
         if not len(wanted):
             return None
         owner, value = shingle_sets(texts.take(pa.array(wanted)))
@@ -235,8 +240,8 @@ def _sets_of(docs: DataFrame, key: str, text: str, classes: DataFrame, whole: bo
         kind = mixed(total[at[1:]] - total[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
         value = value[new]
         parts = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(value.view(np.int64)))
-        if not whole:
-            parts = pa.array([_parity(value[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.list_(pa.int64()))
+        if bits:
+            parts = pa.array([_parity(value[a:b], bits) for a, b in zip(at[:-1], at[1:], strict=True)], pa.list_(pa.int64()))
         return {"class": pa.array(kind), "size": pa.array(np.diff(at), pa.int32()), "values": parts}
 
     ids = F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("doc_id")
@@ -246,17 +251,17 @@ def _sets_of(docs: DataFrame, key: str, text: str, classes: DataFrame, whole: bo
 def _links(docs: DataFrame, key: str, text: str, pairs: DataFrame, least: DataFrame) -> DataFrame:
     """Those of the pairs of classes (a, b) whose sets are similar."""
 
-    def joined(rows: DataFrame, whole: bool) -> DataFrame:
+    def joined(rows: DataFrame, bits: int | None = None) -> DataFrame:
         ends = rows.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(least, "class")
-        sets = _sets_of(docs, key, text, stored(ends, "compared"), whole)
+        sets = _sets_of(docs, key, text, stored(ends, "compared"), bits)
         for end, mark in (("a", "x"), ("b", "y")):
             own = F.col("class").alias(end), F.col("size").alias(f"{mark}_size"), F.col("values").alias(mark)
             rows = rows.join(sets.select(*own), end)
         return rows
 
     # most pairs that aren't similar show it in a few bits for each shingle; only the rest need the sets
-    maybe = joined(pairs, False).where(9 * _least_difference("x", "y") <= F.col("x_size") + F.col("y_size"))
-    both = joined(stored(maybe.select("a", "b").distinct(), "pairs"), True)
+    maybe = joined(pairs, PAIR_BITS).where(9 * _least_difference("x", "y") <= F.col("x_size") + F.col("y_size"))
+    both = joined(stored(maybe.select("a", "b").distinct(), "pairs"))
     return both.where(9 * F.size(F.array_intersect("x", "y")) >= 4 * (F.col("x_size") + F.col("y_size"))).select("a", "b")
 
 
@@ -298,6 +303,32 @@ def in_tiles(members: DataFrame) -> DataFrame:
     return own.select("key", "tile", "class", "root", is_home.alias("home"), (searching & (F.col("tile") % F.col("searches") == F.col("search"))).alias("search"))
 
 
+def possible_ends(root: np.ndarray, size: np.ndarray, home: np.ndarray, search: np.ndarray, at: np.ndarray, parity: np.ndarray) -> np.ndarray:
+    """Which sets may be similar to one of another root, with one of the two in `search` and the other in `home`.
+
+    Set k has `size[k]` shingles and the bits parity[at[k]:at[k + 1]]. Where two sets differ in a bit, one has
+    a shingle that the other lacks, so no similar pair is missed.
+    """
+    parity = parity.view(np.uint64)  # of signed numbers, bitwise_count takes the absolute value
+    width, found = np.diff(at), np.zeros(len(size), bool)
+    for wide in np.unique(width):
+        # similar sets have as many bits, or one has twice as many, whose halves are then folded
+        own, longer = np.flatnonzero(width == wide), np.flatnonzero(width == 2 * wide)
+        halves = parity[at[longer][:, None] + np.arange(2 * wide)].reshape(-1, 2, wide)
+        bits = np.concatenate([parity[at[own][:, None] + np.arange(wide)], halves[:, 0] ^ halves[:, 1]])
+        sets, folded = np.append(own, longer), np.arange(len(own) + len(longer)) >= len(own)
+        x, y = np.flatnonzero(search[sets]), np.flatnonzero(home[sets])
+        step = max(1, _WORDS_AT_ONCE // max(1, len(y) * int(wide)))
+        for k in range(0, len(x), step):
+            part = x[k : k + step]
+            differ = np.bitwise_count(bits[part][:, None] ^ bits[y]).sum(axis=2, dtype=np.int64)
+            i, j = sets[part], sets[y]
+            near = (9 * differ <= size[i][:, None] + size[j]) & (root[i][:, None] != root[j]) & ~(folded[part][:, None] & folded[y])
+            found[i] |= near.any(axis=1)
+            found[j] |= near.any(axis=0)
+    return found
+
+
 def connecting_links(root: np.ndarray, home: np.ndarray, search: np.ndarray, at: np.ndarray, value: np.ndarray) -> list[tuple[int, int]]:
     """Links between similar sets of different roots, one from `search` and one from `home`.
 
@@ -328,6 +359,22 @@ def connecting_links(root: np.ndarray, home: np.ndarray, search: np.ndarray, at:
     return links
 
 
+def _with_partners(docs: DataFrame, key: str, text: str, members: DataFrame, least: DataFrame) -> DataFrame:
+    """Those `members` (key, class, n, root) of lists that may be similar to a set of another component in their list."""
+
+    def pick(rows: pa.Table) -> pa.Table:
+        root, home, search, size = (rows.column(c).to_numpy() for c in ("root", "home", "search", "size"))
+        parity = rows.column("values").combine_chunks()
+        at = np.append(0, np.cumsum(parity.value_lengths().to_numpy()))
+        found = possible_ends(root, size.astype(np.int64), home, search, at, parity.flatten().to_numpy())
+        return rows.select(["key", "class", "size", "root"]).filter(pa.array(found)).rename_columns(["key", "class", "n", "root"])
+
+    tiles = stored(in_tiles(members), "lists")
+    parities = _sets_of(docs, key, text, stored(tiles.select("class").distinct().join(least, "class"), "compared"), LIST_BITS)
+    rows = tiles.join(parities.dropDuplicates(["class"]), "class")
+    return rows.groupBy("key", "tile").applyInArrow(pick, "key long, class long, n int, root long").distinct()
+
+
 def _connecting(docs: DataFrame, key: str, text: str, members: DataFrame, least: DataFrame) -> DataFrame:
     """Links (a, b) that join the components that meet in the lists of `members`, wherever similar sets do."""
 
@@ -339,8 +386,9 @@ def _connecting(docs: DataFrame, key: str, text: str, members: DataFrame, least:
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": kind[ends[:, 0]], "b": kind[ends[:, 1]]})
 
+    members = stored(_with_partners(docs, key, text, members, least), "partners")
     tiles = stored(in_tiles(stored(in_clusters(members), "clusters")), "tiles")
-    sets = _sets_of(docs, key, text, stored(tiles.select("class").distinct().join(least, "class"), "compared"), True)
+    sets = _sets_of(docs, key, text, stored(tiles.select("class").distinct().join(least, "class"), "compared"))
     return tiles.join(sets.select("class", "values"), "class").groupBy("key", "tile").applyInArrow(compare, "a long, b long")
 
 

@@ -94,6 +94,28 @@ def test_sets_that_may_link_meet_in_a_tile(spark, monkeypatch):
     assert len({r["tile"] for r in rows}) == 10
 
 
+def test_sets_with_a_similar_one_elsewhere_are_never_passed_over():
+    draw = np.random.default_rng(5)
+    sets = []
+    for size in (5, 60, 64, 70, 127, 130, 900, 1100):
+        whole = draw.integers(0, 1 << 63, size).astype(np.uint64)
+        for _ in range(6):
+            own = np.where(draw.random(size) < draw.choice([0.0, 0.05, 0.5]), draw.integers(0, 1 << 63, size).astype(np.uint64), whole)
+            sets.append(np.unique(own[: size - int(draw.integers(0, max(1, size // 8)))]))
+    root, home, search = draw.integers(0, 9, len(sets)), draw.random(len(sets)) < 0.7, draw.random(len(sets)) < 0.7
+    size = np.array([len(x) for x in sets])
+    parity = [similarity_join._parity(x, similarity_join.LIST_BITS) for x in sets]
+    at = np.append(0, np.cumsum([len(x) for x in parity]))
+    found = similarity_join.possible_ends(root, size, home, search, at, np.concatenate(parity))
+    linked = np.zeros(len(sets), bool)
+    for i in range(len(sets)):
+        for j in range(len(sets)):
+            both = len(np.intersect1d(sets[i], sets[j]))
+            if search[i] and home[j] and root[i] != root[j] and 5 * both >= 4 * (size[i] + size[j] - both):
+                linked[[i, j]] = True
+    assert linked.sum() > 10 and found[linked].all() and not found.all()
+
+
 def test_lists_that_share_a_component_make_a_cluster(spark, monkeypatch):
     members = [(1, 10, 5, 10), (1, 11, 5, 11), (2, 11, 5, 11), (2, 12, 5, 12), (3, 13, 5, 13), (3, 14, 5, 14), (4, 10, 5, 10), (4, 15, 5, 10)]
     frame = spark.createDataFrame(members, "key long, class long, n int, root long")
