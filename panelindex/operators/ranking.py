@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelindex.functions import band_label
+from panelindex.operators import scoring
 from panelindex.operators.features import by_place
-from panelindex.spec import DATE
+from panelindex.spec import DATE, IndexSpec
 
 
 def daily_rank(scores: DataFrame, score_col: str = "total_stress_score") -> DataFrame:
@@ -32,6 +34,21 @@ def rank_change(ranked: DataFrame, lag_rows: int = 7) -> DataFrame:
     return ranked.withColumn("rank_change", F.coalesce(prev - F.col("rank"), F.lit(0)).cast("int"))
 
 
+def custom_index(scored: DataFrame, spec: IndexSpec) -> DataFrame:
+    """Scores, label and daily rank under the weights and ranges of `spec`, beside the rank of the standard score.
+
+    `scored` has the raw measures and the standard `total_stress_score`. Measures are scaled by the ranges
+    alone, not within their place. Weights need not add up to 1.
+    """
+    own = scored.withColumnRenamed("total_stress_score", "standard_score").transform(lambda d: scoring.scale_fixed_range(d, spec))
+    own = own.withColumns({f"{c}_score": F.col(f"{c}_fixed") for c in spec.components})
+    own = scoring.composite_reweighted(own, spec).withColumnRenamed("total_stress_score", "total_score")
+    own = daily_rank(own, "total_score").withColumnRenamed("rank", "own_rank")
+    own = daily_rank(own, "standard_score").withColumnRenamed("rank", "standard_rank")
+    scores = [f"{c}_score" for c, _ in spec.headline_weights]
+    return own.select("place_id", DATE, *scores, "total_score", band_label("total_score", closed=True).alias("label"), "own_rank", "standard_rank")
+
+
 def build_rankings(scores: DataFrame) -> DataFrame:
     """The ranking table from score rows: rank, total, label and rank change per place and day."""
     out = rank_change(daily_rank(scores))

@@ -12,7 +12,7 @@ from panelindex.operators import merge
 from panelindex.operators import payloads as pay
 from panelindex.sources import landings as land
 from panelindex.sources.daytable import DayTable
-from panelindex.sources.dimensions import calendar_dimension, calendar_of_span, entity_dimension, resolve_entities
+from panelindex.sources.dimensions import calendar_dimension, calendar_of_span, entity_dimension, resolve_entities, suggest_place_names
 from panelindex.sources.store import TableStore, new_run_dir
 from panelindex.spec import DATE, ENTITY, FACT_MEASURES, KEY
 from panelindex.streaming.ingest import FACTS_SCHEMA
@@ -42,6 +42,11 @@ def quarantine_landings(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.replace("quarantine", land.quarantine_landings(landings, places))
 
 
+def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What landed on each day of each feed, when it was complete, and what is missing."""
+    return land.feed_health(*_tables(spark, base_dir, "landings", "places"))
+
+
 def write_daily_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the scanned records as JSON day folders and read them back with the declared schema."""
     path = f"{new_run_dir(spark, 'landing')}/records"
@@ -53,6 +58,11 @@ def resolve_entities_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolve_entities(scan_daily_json(spark, base_dir), read_table(spark, base_dir, "places"))
 
 
+def suggest_place_names_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proposals for landed place names that match no known place."""
+    return suggest_place_names(resolve_entities_query(spark, base_dir), read_table(spark, base_dir, "places"))
+
+
 def entity_dimension_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The place dimension with configured names added; written as a new table version."""
     places, profiles = _tables(spark, base_dir, "places", "place_profiles")

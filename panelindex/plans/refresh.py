@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelindex.operators import anomalies as anom
 from panelindex.operators import forecasting, merge, quality, ranking, scoring
-from panelindex.operators.features import build_features
+from panelindex.operators.features import FEATURE_COLUMNS, build_features
 from panelindex.operators.partitioning import spread_by
 from panelindex.plans.models import tiers_of
 from panelindex.sources import landings as land
@@ -95,9 +95,9 @@ def rebuild_scores(wh: Warehouse, status: list) -> DataFrame:
 
     Later steps need the scores; a failure in the rankings is reported and doesn't stop them.
     """
-    facts = wh.current_facts()
-    scored = scoring.with_scores(facts)
-    wh.tables.upsert("features", build_features(facts), KEY)
+    scored = wh.tables.replace("scored_panel", scoring.with_scores(wh.current_facts()))
+    features = scored.withColumn("stress_label", F.col("feature_label")).select(ENTITY, DATE, *FEATURE_COLUMNS)
+    wh.tables.upsert("features", features, KEY)
     scores = wh.tables.upsert("scores", scored.select(*SCORE_COLUMNS), KEY)
     _guard(status, "rankings", lambda: wh.tables.upsert("rankings", ranking.build_rankings(scores), (DATE, ENTITY)))
     return scores
@@ -205,7 +205,7 @@ def incremental_rescore(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     store = TableStore(spark, new_run_dir(spark, "rescore"))
     places = read_table(spark, base_dir, "places")
-    old_facts = read_facts(spark, base_dir)
+    old_facts = merge_ready(store.replace("old_facts", read_facts(spark, base_dir)))
     old_scored = scoring.with_scores(old_facts)
     store.replace("features", build_features(old_facts))
     old_scores = store.replace("scores", old_scored.select(*SCORE_COLUMNS))

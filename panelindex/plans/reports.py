@@ -9,7 +9,7 @@ from panelindex.functions import round_half_up
 from panelindex.operators import anomalies as anom
 from panelindex.operators import quality, reports, scoring
 from panelindex.operators.ordering import global_position
-from panelindex.plans.scoring import features_of, rankings_of, scored_panel, scores_of
+from panelindex.plans.scoring import features_of, rankings_of, scored_panel, scores_of, stored_scores
 from panelindex.sources.dimensions import calendar_of_span
 from panelindex.sources.store import TableStore, new_run_dir
 from panelindex.spec import DATE, DEFAULT_SPEC, ENTITY
@@ -52,7 +52,7 @@ def entity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.score_distribution(scores_of(spark, base_dir))
+    return reports.score_distribution(stored_scores(spark, base_dir, "total_stress_score"))
 
 
 def approx_score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def build_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def anomaly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.anomaly_counts(anomalies_of(spark, base_dir))
+    return reports.anomaly_counts(build_anomalies(spark, base_dir))
 
 
 def top_anomalies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -129,10 +129,8 @@ def anomaly_log(spark: SparkSession, base_dir: str, place: str = "Oravik", k: in
 
 
 def scores_on_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    panel = scored_panel(spark, base_dir)
-    flags = anom.zscore_anomalies(panel).where(
-        (F.col("metric") == "total_stress_score") & (F.col("is_anomaly") == 1)
-    ).select(ENTITY, DATE, "anomaly_type", "z_score")
+    panel = stored_scores(spark, base_dir, *scoring.SCORE_COLUMNS)
+    flags = anom.zscore_anomalies(panel, metrics=("total_stress_score",)).where(F.col("is_anomaly") == 1).select(ENTITY, DATE, "anomaly_type", "z_score")
     scores = panel.select(
         ENTITY, DATE, "traffic_score", "air_quality_score", "weather_score", "cost_score", "safety_score",
         "total_stress_score", "stress_label",
@@ -162,7 +160,7 @@ def metric_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rank_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = rankings_of(scores_of(spark, base_dir)).join(place_names(spark, base_dir), ENTITY, "inner")
+    out = rankings_of(stored_scores(spark, base_dir, "total_stress_score", "stress_label")).join(place_names(spark, base_dir), ENTITY, "inner")
     out = out.select(ENTITY, F.col("name").alias("city"), DATE, "rank", "total_stress_score", "stress_label", "rank_change")
     return out.orderBy(F.col(DATE), F.col("rank").asc_nulls_last(), F.col("city"))
 
@@ -248,9 +246,11 @@ def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_report(
+    """The findings of all checks, written to a findings table and read back; findings never fail the run."""
+    findings = quality.quality_report(
         check_missing(spark, base_dir),
         check_duplicates(spark, base_dir),
         check_ranges(spark, base_dir),
         check_row_counts(spark, base_dir),
     )
+    return TableStore(spark, new_run_dir(spark, "quality")).replace("quality_findings", findings)

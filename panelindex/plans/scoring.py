@@ -15,8 +15,8 @@ from panelindex.operators import features as feat
 from panelindex.operators import ranking, scoring
 from panelindex.operators.ordering import global_position
 from panelindex.sources.store import TableStore, new_run_dir
-from panelindex.spec import COMPONENT_DISPLAY, DATE, DEFAULT_SPEC, ENTITY, KEY
-from panelindex.tables import place_names, read_facts, read_places
+from panelindex.spec import COMPONENT_DISPLAY, DATE, DEFAULT_SPEC, ENTITY, KEY, IndexSpec
+from panelindex.tables import distinct_facts, place_names, read_facts, read_places, read_table
 
 SCORE_TABLE_COLUMNS = (ENTITY, DATE) + scoring.SCORE_COLUMNS
 EXPLAINED_COLUMNS = (
@@ -52,6 +52,11 @@ def scores_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored_panel(spark, base_dir).select(*SCORE_TABLE_COLUMNS)
 
 
+def stored_scores(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The given columns of the score rows, written once and read back, for jobs that go over them several times."""
+    return TableStore(spark, new_run_dir(spark, "scores")).replace("scores", scored_panel(spark, base_dir).select(ENTITY, DATE, *columns))
+
+
 def features_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.build_features(read_facts(spark, base_dir))
 
@@ -78,7 +83,7 @@ def build_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ranking table, upserted by (obs_date, place_id) and read back."""
     store = TableStore(spark, new_run_dir(spark, "rankings"))
-    return store.upsert("rankings", rankings_of(scores_of(spark, base_dir)), (DATE, ENTITY))
+    return store.upsert("rankings", rankings_of(stored_scores(spark, base_dir, "total_stress_score", "stress_label")), (DATE, ENTITY))
 
 
 # ---------------------------------------------------------------- single operators
@@ -148,14 +153,25 @@ def trend_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ranking.daily_rank(scores_of(spark, base_dir)).select(ENTITY, DATE, "total_stress_score", "rank")
+    return ranking.daily_rank(stored_scores(spark, base_dir, "total_stress_score")).select(ENTITY, DATE, "total_stress_score", "rank")
 
 
 def rank_change(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = ranking.rank_change(ranking.daily_rank(scores_of(spark, base_dir)))
+    out = ranking.rank_change(ranking.daily_rank(stored_scores(spark, base_dir, "total_stress_score")))
     return out.select(ENTITY, DATE, "rank", "rank_change")
 
 
+def custom_index(spark: SparkSession, base_dir: str, weights: dict | None = None, ranges: dict | None = None) -> DataFrame:
+    """Every place and day under a user's own weights and ranges, beside the standard rank.
+
+    The defaults stress air quality: a weight of 4, of 2 for traffic and weather, and of 1 for safety and cost.
+    """
+    weights = weights or {"traffic": 2, "air_quality": 4, "weather": 2, "safety": 1, "cost": 1}
+    ranges = ranges or {"traffic": (0, 80), "air_quality": (0, 200), "weather": (0, 60), "safety": (0, 100), "cost": (40, 100)}
+    spec = IndexSpec(ranges=ranges, headline_weights=tuple(weights.items()))
+    return ranking.custom_index(stored_scores(spark, base_dir, "total_stress_score", *spec.sources.values()), spec)
+
+
 # ---------------------------------------------------------------- views
 
 
@@ -254,11 +270,15 @@ def unpivot_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_entities(spark: SparkSession, base_dir: str, country: str = "Norvania", days: int = 30) -> DataFrame:
-    """Chosen places side by side: their last `days` days of scores and the latest-day flag."""
+    """Chosen places side by side: their last `days` days of scores and the latest-day flag.
+
+    A score rests on the rows of its own place, so only the facts of the chosen places are scored.
+    """
     places = read_places(spark, base_dir).where(F.col("country") == F.lit(country))
     chosen = places.select(ENTITY, "name")
-    scores = scores_of(spark, base_dir)
-    latest = scores.select(F.max(DATE)).scalar()
+    facts = read_table(spark, base_dir, "place_metrics")
+    latest = facts.select(F.max(DATE)).scalar()
+    scores = scoring.build_scores(distinct_facts(facts.join(chosen, ENTITY, "left_semi")))
     picked = scores.join(chosen, ENTITY, "inner")
     picked = picked.withColumn("_last", F.max(DATE).over(feat.place_only()))
     picked = picked.where(F.col(DATE) >= F.date_sub(F.col("_last"), days))
