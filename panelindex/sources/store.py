@@ -134,4 +134,4 @@ def upsert_rows(old: DataFrame | None, new: DataFrame, key, keep_first=()) -> Da
         )
         new = new.drop(*[f"_old_{c}" for c in keep_first])
     kept = old.join(new.select(*key), key, "left_anti")
-    return kept.unionByName(new.select(*old.columns))
+    return kept.select(*old.columns).unionByName(new.select(*old.columns))
