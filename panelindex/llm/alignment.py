@@ -178,6 +178,7 @@ class Aligner:
         name = self.pieces.id_to_piece
         self.bytes_b = [bytes([int(name(i)[3:5], 16)]) if self.pieces.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(self.pieces.get_piece_size())]
         self.size_b = np.array([len(x) for x in self.bytes_b])
+        self.space = [self.pieces.piece_to_id("▁")]
 
     def _encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of side A and the part of each. Parts that don't end in white space are encoded together."""
@@ -205,7 +206,8 @@ class Aligner:
     def align(self, texts: pa.Array) -> Aligned:
         """Texts that are empty, or that a tokenizer doesn't give back byte by byte, have no parts."""
         parts, part, cut = text_parts(texts)
-        pieces = self.pieces.encode([p[1:] for p in parts.to_pylist()], num_threads=1)
+        # A text's last space can be a part of its own. Without it nothing is left, to which side B adds no space.
+        pieces = [ids or self.space for ids in self.pieces.encode([p[1:] for p in parts.to_pylist()], num_threads=1)]
         part_b = np.repeat(np.arange(len(parts)), [len(ids) for ids in pieces])
         b = np.fromiter(chain.from_iterable(pieces), np.int64, len(part_b))
         sound = self._sound(parts, b, part_b)

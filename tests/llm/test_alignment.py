@@ -12,7 +12,7 @@ import tokenizers
 
 from panelindex.llm import alignment
 
-TEXTS = [None, "", " ", "the cat sat", "the cat sat", "Größe 東京 🙂🙂\n\n\tend", "a▁b", "x" + " " * 900, "</s> <|endoftext|> <0x41>", "ab" * 700, "a\0b", "Naïve  cafés, the cat"]
+TEXTS = [None, "", " ", "the cat sat", "the cat sat", "Größe 東京 🙂🙂\n\n\tend", "a▁b", "x" + " " * 900, "</s> <|endoftext|> <0x41>", "ab" * 700, "a\0b", "Naïve  cafés, the cat", "the cat "]
 
 
 @pytest.fixture(scope="module")
