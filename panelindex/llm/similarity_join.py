@@ -13,9 +13,9 @@ treats small and large sets differently:
 Equal sets are one class from the start, so copies cost nothing. A list of many similar sets would
 give a number of pairs that grows with its square. Therefore two rounds: first all pairs of the short lists
 are compared, and each set of a long list only with a few others of about its size that it meets most often;
-then the long lists that still hold several components are searched for sets that have a possible partner in another
-one, by a few bits for each set. The lists of these are put together where they share a component. Tasks get tiles
-of these clusters, and compare the sets of the smaller components with all others there. A tile gives
+then the long lists are put together to clusters where they share a component, so that a set of many lists counts once.
+Clusters that still hold several components are searched for sets that have a possible partner in another one, by a few
+bits for each set. Tasks get tiles of what is left, and compare the sets of the smaller components with all others there. A tile gives
 only links that connect something, so no row is made for a pair. Every pair that isn't compared is connected already or can't be similar, so the components are exact.
 """
 
@@ -279,6 +279,23 @@ def in_clusters(members: DataFrame) -> DataFrame:
     return own.select(F.coalesce("small", "key").alias("key"), "class", "n", "root").distinct()
 
 
+def sets_of_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The sets of `lists` (key, class, n, low) as members (key, class, n, root): once for each cluster of lists, not for each list.
+
+    `low` is the least class of a list, or of a range of it that shares sets with the next one. Most lists of a group
+    of near copies have the same few, so they tell which lists hang together in few rows. As in `in_clusters`, the
+    lists of clusters with more than CLUSTER_SETS sets keep their keys.
+    """
+    held = lists.select("class", "n", "low").distinct().join(roots, "class", "left")
+    held = stored(held.withColumn("root", F.coalesce("root", "class")), "members")
+    of_root = components(held.select(F.col("root").alias("a"), F.col("low").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("cluster"))
+    own = stored(held.select("class", "n", "root").distinct().join(of_root, "root"), "members")
+    large = own.groupBy("cluster").count().where(F.col("count") > CLUSTER_SETS).select("cluster")
+    whole = own.join(large, "cluster", "left_anti").select(F.col("cluster").alias("key"), "class", "n", "root")
+    apart = lists.select("key", "class").join(own.join(large, "cluster", "left_semi"), "class")
+    return whole.unionByName(apart.select("key", "class", "n", "root").distinct())
+
+
 def in_tiles(members: DataFrame) -> DataFrame:
     """The sets of clusters with several components, dealt to tiles in which each pair that matters meets.
 
@@ -444,10 +461,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     before = F.collect_list(row).over(by_size.rowsBetween(-NEIGHBOURS, -1))
     length = F.count("*").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     split = F.col("range") > 0
-    lists = keys.select("key", "carried", split.alias("split"), row.alias("own"), before.alias("before"), length.alias("length"))
-    lists = lists.where("not carried and (split or length > 1)")
-    near = F.transform(F.filter("before", lambda x: _may_link(x, F.col("own"))), lambda x: x["class"])
-    lists = stored(lists.select("key", "own", near.alias("near"), (F.col("split") | (F.col("length") > NEIGHBOURS + 1)).alias("long")), "lists")
+    low = F.min("class").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    lists = keys.select("key", "carried", split.alias("split"), row.alias("own"), before.alias("before"), length.alias("length"), low.alias("low"))
+    lists = lists.where("split or length > 1")
+    near = F.when(~F.col("carried"), F.transform(F.filter("before", lambda x: _may_link(x, F.col("own"))), lambda x: x["class"]))
+    long = F.col("split") | (F.col("length") > NEIGHBOURS + 1)
+    lists = stored(lists.select("key", "own", near.alias("near"), long.alias("long"), F.when(long, F.col("low")).alias("low")), "lists")
 
     met = lists.select(F.col("own.class").alias("own"), F.explode("near").alias("other"), "long")
     near = met.groupBy(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
@@ -458,8 +477,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = stored(_links(docs, key, text, near, least), "links")
     roots = components(links).select(F.col("node").alias("class"), "root")
 
-    members = lists.where("long").select("key", F.col("own.class").alias("class"), F.col("own.n").alias("n")).join(roots, "class", "left")
-    members = stored(members.select("key", "class", "n", F.coalesce("root", "class").alias("root")), "members")
+    members = stored(sets_of_lists(lists.where("long").select("key", "own.class", "own.n", "low"), roots), "members")
     # the components found so far are stars already, which takes fewer rounds than their links would
     stars = roots.select(F.col("class").alias("a"), F.col("root").alias("b"))
     links = stars.unionByName(_connecting(docs, key, text, members, least))

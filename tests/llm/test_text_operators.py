@@ -84,6 +84,23 @@ def test_groups_of_near_copies_take_rows_in_proportion(spark, monkeypatch, copie
     assert max(frame.count() for frames in written.values() for frame in frames) < 60 * copies
 
 
+def test_near_copies_are_searched_once_and_not_with_each_of_their_lists(spark, monkeypatch):
+    rnd, base, rows = random.Random(3), prose(8, 90), []
+    for k in range(300):
+        own = list(base)
+        for at in rnd.sample(range(90), rnd.randint(1, 5)):
+            own[at] = f"edit{k}x{at}"
+        rows.append((k, " ".join(own)))
+    dealt, deal = [], similarity_join.in_tiles
+    monkeypatch.setattr(similarity_join, "in_tiles", lambda members: dealt.append(deal(members)) or dealt[-1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    groups = lambda: sorted(map(tuple, similarity_join.similar_groups(docs).select("doc_id", "component_id").collect()))
+    whole = groups()
+    assert 0 < dealt[0].count() <= 300
+    monkeypatch.setattr(similarity_join, "CLUSTER_SETS", 20)  # now the lists are searched one by one
+    assert groups() == whole and dealt[2].count() > 300
+
+
 def test_sets_that_may_link_meet_in_a_tile(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "TILE_WEIGHT", 20_000)
     members = [(key, 100 * key + k, 9, 0 if k < 50 else k) for key in (1, 2) for k in range(80 if key == 1 else 50)]
