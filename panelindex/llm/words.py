@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)

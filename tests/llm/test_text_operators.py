@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from panelindex.llm import chat, decontamination, fingerprints, html_text, packing, quality, sharding, similarity_join, toxicity, warc
 from panelindex.llm.components import components
 from panelindex.llm.labelled import labelled_sample
+from panelindex.llm.words import ALPHANUMERIC, slices, words
 from panelindex.sources.store import new_run_dir
 
 
@@ -206,6 +208,16 @@ def labelled(spark, label, mark):
     return docs, docs.select("doc_id", F.col("truth").alias(label))
 
 
+def test_words_of_a_large_batch_take_little_memory():
+    texts = pa.array(["a few words " * 1000] * 700)
+    tracemalloc.start()
+    try:
+        found = sum(len(words(texts.slice(i, j - i), ALPHANUMERIC).value) for i, j in slices(texts))
+        assert found == 2_100_000 and tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_learns_words_and_finds_passages(spark):
     # "grobian" and "flegel" stand for insults
     docs, labels = labelled(spark, "toxic", lambda w: w[:30] + ["grobian", w[30], "flegel", "grobian"] + w[31:])
