@@ -26,30 +26,16 @@ from panelindex.spec import ANOMALY_METRICS, DATE, ENTITY
 ANOMALY_COLUMNS = (ENTITY, DATE, "metric", "value", "z_score", "is_anomaly", "anomaly_type")
 
 
-def unpivot_metrics(panel: DataFrame, metrics=ANOMALY_METRICS) -> DataFrame:
-    """(place_id, obs_date, metric, v) rows for the non-NULL values of the screened metrics."""
-    stacked = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in metrics]))
-    out = panel.select(ENTITY, DATE, stacked.alias("_m")).select(ENTITY, DATE, "_m.metric", "_m.v")
-    return out.where(F.col("v").isNotNull())
-
-
 def zscore_anomalies(panel: DataFrame, threshold: float = 2.5, min_count: int = 30, metrics=ANOMALY_METRICS) -> DataFrame:
     """Flag values beyond `threshold` sample deviations from the place's whole-history mean.
 
     Only series with at least `min_count` values that are not all equal are screened; every value
     of such a series gives one row, flagged or not.
     """
-    values = unpivot_metrics(panel, metrics)
-    w = Window.partitionBy(ENTITY, "metric")
-    values = values.withColumns(
-        {
-            "_n": F.count("v").over(w),
-            "_mean": F.avg("v").over(w),
-            "_sd": F.stddev_samp("v").over(w),
-            "_lo": F.min("v").over(w),
-            "_hi": F.max("v").over(w),
-        }
-    )
+    w = Window.partitionBy(ENTITY)
+    of_place = {"_n": F.count, "_mean": F.avg, "_sd": F.stddev_samp, "_lo": F.min, "_hi": F.max}
+    each = [F.struct(F.lit(m).alias("metric"), F.col(m).alias("v"), *[f(m).over(w).alias(c) for c, f in of_place.items()]) for m in metrics]
+    values = panel.select(ENTITY, DATE, F.array(*each).alias("_each")).select(ENTITY, DATE, F.inline("_each")).where(F.col("v").isNotNull())
     values = values.where((F.col("_n") >= F.lit(min_count)) & (F.col("_lo") != F.col("_hi")))
     z = (F.col("v") - F.col("_mean")) / F.col("_sd")
     flagged = F.abs(z) > F.lit(threshold)
@@ -108,7 +94,7 @@ def isolation_scores(x: np.ndarray, n_trees: int = 100, sample_size: int = 256,
     """Anomaly scores 2^(-E[h(x)] / c(psi)) of the rows of `x` (Liu, Ting and Zhou, 2008).
 
     All trees grow together, one depth level at a time: every node of every tree at that level is
-    split in one vectorised step, and the rows being scored descend alongside the sample points.
+    split in one vectorised step. All rows descend in every tree; those of its sample set the splits.
     A row stops at a leaf (one point left, no spread left, or the depth limit) and adds the
     expected remaining depth c(size) of that leaf.
     """
@@ -116,48 +102,47 @@ def isolation_scores(x: np.ndarray, n_trees: int = 100, sample_size: int = 256,
     n, d = x.shape
     psi = min(sample_size, n)
     limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    picks = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
-    pts = x[picks.reshape(-1)]
-    node_s = np.repeat(np.arange(n_trees), psi)
-    rows = np.tile(np.arange(n), n_trees)
-    node_r = np.repeat(np.arange(n_trees), n)
+    draws = rng.random((n_trees, n))
+    sampled = np.ones((n_trees, n), bool)
+    if psi < n:
+        np.put_along_axis(sampled, np.argpartition(draws, psi, axis=1)[:, psi:], False, axis=1)
+    sampled = sampled.reshape(-1)
+    place = np.arange(n_trees * n)
+    row = np.tile(np.arange(n), n_trees)
+    node = np.repeat(np.arange(n_trees), n)
+    columns = np.ascontiguousarray(x.T)
+    flat = columns.reshape(-1)
     path = np.zeros(n_trees * n)
     m = n_trees
     for depth in range(limit + 1):
+        own = np.flatnonzero(sampled)
+        node_s = node.take(own)
         size = np.bincount(node_s, minlength=m)
-        order = np.argsort(node_s, kind="stable")
-        sorted_pts, sorted_nodes = pts[order], node_s[order]
-        lo = np.full((m, d), np.inf)
-        hi = np.full((m, d), -np.inf)
+        order = np.argsort(node_s.astype(np.uint16) if m <= 1 << 16 else node_s, kind="stable")
+        lo, hi = np.full((d, m), np.inf), np.full((d, m), -np.inf)
         filled = np.flatnonzero(size > 0)
         if filled.size:
-            starts = np.searchsorted(sorted_nodes, filled)
-            lo[filled] = np.minimum.reduceat(sorted_pts, starts, axis=0)
-            hi[filled] = np.maximum.reduceat(sorted_pts, starts, axis=0)
-        usable = hi > lo
+            points = columns.take(row.take(own.take(order)), axis=1)
+            starts = (np.cumsum(size) - size)[filled]
+            lo[:, filled] = np.minimum.reduceat(points, starts, axis=1)
+            hi[:, filled] = np.maximum.reduceat(points, starts, axis=1)
+        usable = (hi > lo).T
         split = (size > 1) & usable.any(axis=1) & (depth < limit)
-        live = np.flatnonzero(node_r >= 0)
-        at = node_r[live]
-        done = live[~split[at]]
-        path[done] = depth + _avg_path_vec(size[node_r[done]])
-        node_r[done] = -1
+        goes_on = split.take(node)
+        done = np.flatnonzero(~goes_on)
+        path[place[done]] = (depth + _avg_path_vec(size))[node[done]]
         if not split.any():
             break
         pick = rng.random((m, d))
         pick[~usable] = -1.0
         feat = pick.argmax(axis=1)
-        lo_f = lo[np.arange(m), feat]
-        hi_f = hi[np.arange(m), feat]
+        lo_f = lo[feat, np.arange(m)]
+        hi_f = hi[feat, np.arange(m)]
         thr = lo_f + rng.random(m) * np.where(split, hi_f - lo_f, 0.0)
         child = np.cumsum(split) - 1
-        keep = split[node_s]
-        pts, kept_nodes = pts[keep], node_s[keep]
-        go_right = pts[np.arange(len(pts)), feat[kept_nodes]] >= thr[kept_nodes]
-        node_s = 2 * child[kept_nodes] + go_right
-        live = np.flatnonzero(node_r >= 0)
-        at = node_r[live]
-        right_r = x[rows[live], feat[at]] >= thr[at]
-        node_r[live] = 2 * child[at] + right_r
+        live = np.flatnonzero(goes_on)
+        place, row, node, sampled = (part.take(live) for part in (place, row, node, sampled))
+        node = (2 * child).take(node) + (flat.take((feat * n).take(node) + row) >= thr.take(node))
         m = 2 * int(split.sum())
     total = path.reshape(n_trees, n).sum(axis=0)
     return np.power(2.0, -(total / n_trees) / _avg_path(psi))

@@ -59,6 +59,12 @@ def _residuals(y: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
     for i, c in enumerate(phi):
         w[i + 1 :] -= c * y[: n - i - 1]
     th = [float(v) for v in theta]
+    if len(th) == 2:  # the usual model, several times as fast without the inner loop
+        (a, b), last, before, found = th, 0.0, 0.0, []
+        for v in w.tolist():
+            last, before = v - a * last - b * before, last
+            found.append(last)
+        return np.array(found)
     recent = [0.0] * len(th)
     out = np.empty(n)
     for t, v in enumerate(w.tolist()):
@@ -73,6 +79,8 @@ def _residuals(y: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
 def _inside_unit_circle(coefs: np.ndarray, sign: float) -> np.ndarray:
     """Shrink a lag polynomial 1 -/+ sum c_i z^i until all its roots lie outside the unit circle."""
     c = coefs.copy()
+    if np.abs(c).sum() < 0.999:  # then the sum can't reach 1 on or near the unit circle
+        return c
     for _ in range(60):
         poly = np.concatenate([[1.0], sign * c])
         roots = np.roots(poly[::-1]) if np.any(c != 0) else np.array([])
@@ -86,19 +94,19 @@ def fit_arma(y: np.ndarray, p: int = 2, q: int = 2) -> tuple[np.ndarray, np.ndar
     """ARMA(p, q) without a constant by Hannan-Rissanen, then conditional least squares."""
     n = len(y)
     m = min(max(p + q + 4, int(np.ceil(np.log(n) ** 2))), n // 3)
-    rows = np.array([y[t - m : t][::-1] for t in range(m, n)])
+    rows = np.column_stack([y[m - k : n - k] for k in range(1, m + 1)])
     ar_long = np.linalg.lstsq(rows, y[m:], rcond=None)[0]
     e = np.zeros(n)
     e[m:] = y[m:] - rows @ ar_long
     start = m + max(p, q)
-    design = np.array([np.concatenate([y[t - p : t][::-1], e[t - q : t][::-1]]) for t in range(start, n)])
+    design = np.column_stack([y[start - k : n - k] for k in range(1, p + 1)] + [e[start - k : n - k] for k in range(1, q + 1)])
     beta = np.linalg.lstsq(design, y[start:], rcond=None)[0]
     phi = _inside_unit_circle(beta[:p], -1.0)
     theta = _inside_unit_circle(beta[p:], 1.0)
     params = np.concatenate([phi, theta])
-    sse = float(np.sum(_residuals(y, phi, theta) ** 2))
+    r = _residuals(y, phi, theta)
+    sse = float(np.sum(r**2))
     for _ in range(25):
-        r = _residuals(y, params[:p], params[p:])
         jac = np.empty((n, p + q))
         for i in range(p + q):
             step = np.zeros(p + q)
@@ -109,9 +117,10 @@ def fit_arma(y: np.ndarray, p: int = 2, q: int = 2) -> tuple[np.ndarray, np.ndar
         for scale in (1.0, 0.5, 0.25, 0.1):
             cand = params + scale * delta
             cand = np.concatenate([_inside_unit_circle(cand[:p], -1.0), _inside_unit_circle(cand[p:], 1.0)])
-            cand_sse = float(np.sum(_residuals(y, cand[:p], cand[p:]) ** 2))
+            cand_r = _residuals(y, cand[:p], cand[p:])
+            cand_sse = float(np.sum(cand_r**2))
             if cand_sse < sse - 1e-12:
-                params, sse, improved = cand, cand_sse, True
+                params, r, sse, improved = cand, cand_r, cand_sse, True
                 break
         if not improved:
             break

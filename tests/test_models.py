@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -119,3 +120,18 @@ def test_seasonal_forecast_follows_trend_and_cycles_at_every_length():
             seen = y[:days] + random.normal(0, 1, days)
             errors.append(np.abs(forecasting.seasonal_forecast_values(d[:days], seen, d[days:])[0] - y[days:]).max())
         assert np.median(errors) < 5, days
+
+
+def test_residuals_of_two_error_terms_are_quick_and_those_of_the_general_form():
+    y, phi, theta = np.sin(np.arange(20_000.0)), np.array([0.4, -0.2]), [0.5, 0.3]
+
+    def least_time(terms):
+        times = []
+        for _ in range(5):
+            start = time.perf_counter()
+            forecasting._residuals(y, phi, np.array(terms))
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert np.array_equal(forecasting._residuals(y, phi, np.array(theta)), forecasting._residuals(y, phi, np.array([*theta, 0.0])))
+    assert least_time(theta) < 0.5 * least_time([*theta, 0.0])
